@@ -263,3 +263,134 @@ def high_rating_label(ratings: DataFrame, min_high_rating: float = 4.0) -> DataF
     return valid_ratings(ratings).select(
         "userId", "movieId", "timestamp", "rating", high_rating(F.col("rating"), min_high_rating).alias("high_rating")
     )
+
+
+# Reference SQL (DuckDB dialect) stating the same results over the raw tables;
+# the test suite compares each job with it.
+
+_DISTINCT_RATINGS = "WITH r AS (SELECT DISTINCT userId, movieId, rating, timestamp FROM ratings)"
+_USER_ORDER = "PARTITION BY userId ORDER BY timestamp, movieId, rating NULLS FIRST"
+
+
+def _floor_days_sql(start: str, end: str) -> str:
+    return f"CAST(floor((epoch_us({end}) - epoch_us({start})) / 86400000000.0) AS BIGINT)"
+
+
+RATING_LAG_SQL = f"""
+{_DISTINCT_RATINGS}
+SELECT userId, movieId, rating, timestamp, lag(timestamp) OVER ({_USER_ORDER}) AS prev_time FROM r
+"""
+
+RATING_GAPS_SQL = f"""
+{_DISTINCT_RATINGS},
+l AS (SELECT userId, movieId, timestamp, lag(timestamp) OVER ({_USER_ORDER}) AS prev_time FROM r)
+SELECT userId, movieId, timestamp, prev_time, timestamp - prev_time AS gap,
+       {_floor_days_sql('prev_time', 'timestamp')} AS gap_days,
+       CAST(floor((epoch_us(timestamp) - epoch_us(prev_time)) / 1000000.0) AS BIGINT) AS gap_seconds
+FROM l WHERE prev_time IS NOT NULL
+"""
+
+RATING_CHRONOLOGY_SQL = f"""
+{_DISTINCT_RATINGS},
+l AS (SELECT *, lag(timestamp) OVER ({_USER_ORDER}) AS prev_time,
+             min(timestamp) OVER (PARTITION BY userId) AS first_time,
+             max(timestamp) OVER (PARTITION BY userId) AS last_time,
+             count(*) OVER (PARTITION BY userId) AS n_ratings FROM r)
+SELECT userId, movieId, timestamp, prev_time, {_floor_days_sql('prev_time', 'timestamp')} AS gap_days,
+       first_time, last_time, n_ratings, {_floor_days_sql('first_time', 'last_time')} AS span_days,
+       CAST(year(timestamp) AS INTEGER) AS year
+FROM l
+"""
+
+FIRST_RATINGS_SQL = f"""
+{_DISTINCT_RATINGS},
+n AS (SELECT *, row_number() OVER ({_USER_ORDER}) AS position FROM r)
+SELECT userId, CAST(position AS INTEGER) AS position, movieId, rating, timestamp FROM n WHERE position <= 5
+"""
+
+USER_ACTIVITY_SQL = f"""
+{_DISTINCT_RATINGS},
+a AS (SELECT userId, min(timestamp) AS first_time, max(timestamp) AS last_time, count(*) AS n_ratings
+      FROM r GROUP BY userId)
+SELECT userId, first_time, last_time, n_ratings, last_time - first_time AS span,
+       {_floor_days_sql('first_time', 'last_time')} AS span_days
+FROM a
+"""
+
+USER_ACTIVITY_SPAN_SQL = f"""
+{_DISTINCT_RATINGS},
+a AS (SELECT *, min(timestamp) OVER (PARTITION BY userId) AS first_time,
+             max(timestamp) OVER (PARTITION BY userId) AS last_time,
+             count(*) OVER (PARTITION BY userId) AS n_ratings FROM r)
+SELECT userId, movieId, timestamp, first_time, last_time, n_ratings,
+       {_floor_days_sql('first_time', 'timestamp')} AS days_since_first,
+       {_floor_days_sql('timestamp', 'last_time')} AS days_to_last,
+       CAST(year(timestamp) AS INTEGER) AS year
+FROM a
+"""
+
+YEARLY_RATINGS_SQL = f"""
+{_DISTINCT_RATINGS}
+SELECT CAST(year(timestamp) AS INTEGER) AS year, count(*) AS n_ratings, avg(rating) AS mean_rating
+FROM r GROUP BY 1
+"""
+
+DISTINCT_YEARS_SQL = """
+SELECT DISTINCT CAST(year(timestamp) AS INTEGER) AS year FROM ratings ORDER BY year
+"""
+
+YEARLY_PEAK_SQL = f"""
+{_DISTINCT_RATINGS},
+y AS (SELECT year(timestamp) AS year, count(*) AS n FROM r GROUP BY 1)
+SELECT max(n) * 1.3 AS peak FROM y
+"""
+
+YEARLY_RUNNING_SQL = f"""
+{_DISTINCT_RATINGS},
+y AS (SELECT CAST(year(timestamp) AS INTEGER) AS year, count(*) AS n_ratings, avg(rating) AS mean_rating,
+             sum(rating) AS s, count(rating) AS k FROM r GROUP BY 1)
+SELECT year, n_ratings, mean_rating,
+       sum(n_ratings) OVER (ORDER BY year) AS cum_ratings,
+       sum(s) OVER (ORDER BY year) / nullif(sum(k) OVER (ORDER BY year), 0) AS cum_mean_rating
+FROM y
+"""
+
+YEARLY_HISTOGRAM_SQL = f"""
+{_DISTINCT_RATINGS},
+u AS (SELECT userId, {_floor_days_sql('min(timestamp)', 'max(timestamp)')} AS span_days FROM r GROUP BY userId),
+v AS (SELECT CAST(year(r.timestamp) AS INTEGER) AS year, CAST(u.span_days AS DOUBLE) AS x FROM r JOIN u USING (userId)),
+s AS (SELECT year, min(x) AS lo0, max(x) AS hi0, count(*) AS total FROM v GROUP BY year),
+e AS (SELECT year, total,
+             CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM s),
+b AS (SELECT v.year,
+             (CASE WHEN x >= lo + 1 * (hi - lo) / 5 THEN 1 ELSE 0 END)
+           + (CASE WHEN x >= lo + 2 * (hi - lo) / 5 THEN 1 ELSE 0 END)
+           + (CASE WHEN x >= lo + 3 * (hi - lo) / 5 THEN 1 ELSE 0 END)
+           + (CASE WHEN x >= lo + 4 * (hi - lo) / 5 THEN 1 ELSE 0 END) AS bin
+      FROM v JOIN e USING (year)),
+c AS (SELECT year, bin, count(*) AS cnt FROM b GROUP BY year, bin),
+g AS (SELECT year, lo, hi, total, CAST(unnest(range(5)) AS INTEGER) AS bin FROM e)
+SELECT g.year, g.bin, lo + bin * (hi - lo) / 5 AS lower, lo + (bin + 1) * (hi - lo) / 5 AS upper,
+       coalesce(cnt, 0) AS count, coalesce(cnt, 0) / (total * ((hi - lo) / 5)) AS density
+FROM g LEFT JOIN c USING (year, bin)
+"""
+
+MOVIE_HISTORY_ALL_SQL = """
+WITH r AS (SELECT DISTINCT userId, movieId, rating, timestamp FROM ratings WHERE rating IS NOT NULL),
+n AS (SELECT *,
+        row_number() OVER w AS ordinal,
+        sum(rating) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM r WINDOW w AS (PARTITION BY movieId ORDER BY timestamp, CAST(userId AS VARCHAR), rating)),
+m AS (SELECT *, cum / ordinal AS avg_rating_cum FROM n)
+SELECT movieId, userId, timestamp, rating, CAST(ordinal AS INTEGER) AS ordinal, avg_rating_cum,
+       lag(userId) OVER (PARTITION BY movieId ORDER BY ordinal) AS prev_userId,
+       lag(avg_rating_cum) OVER (PARTITION BY movieId ORDER BY ordinal) AS prev_avg_rating,
+       CASE WHEN rating >= 4 THEN 1 ELSE 0 END AS high_rating
+FROM m
+"""
+
+HIGH_RATING_LABEL_SQL = """
+SELECT userId, movieId, timestamp, rating, CASE WHEN rating >= 4 THEN 1 ELSE 0 END AS high_rating
+FROM (SELECT DISTINCT userId, movieId, rating, timestamp FROM ratings WHERE rating IS NOT NULL)
+"""

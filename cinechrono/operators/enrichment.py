@@ -133,3 +133,51 @@ def enrich_tags(
         "genres_list",
         "watch_time",
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, compared by the tests.
+
+GENRES_LIST_SQL = (
+    "list_filter(list_filter(string_split(genres, '|'), lambda x: x <> ''), "
+    "lambda x, i: list_position(list_filter(string_split(genres, '|'), lambda y: y <> ''), x) = i)"
+)
+
+TAG_RATING_JOIN_SQL = """
+SELECT t.userId, t.movieId, t.tag, t.timestamp AS tag_time, r.rating, r.timestamp AS rating_time
+FROM (SELECT DISTINCT * FROM tags) t
+JOIN (SELECT DISTINCT * FROM ratings WHERE rating IS NOT NULL) r USING (userId, movieId)
+"""
+
+TAG_MOVIE_JOIN_SQL = f"""
+SELECT j.userId, j.movieId, j.tag, j.tag_time, j.rating, m.title, {GENRES_LIST_SQL} AS genres_list
+FROM ({TAG_RATING_JOIN_SQL}) j LEFT JOIN movies m USING (movieId)
+"""
+
+WATCH_TIME_SQL = f"""
+SELECT userId, movieId, least(min(tag_time), min(rating_time)) AS watch_time, min(tag_time) AS first_tag_time,
+       min(rating_time) AS rating_time, count(DISTINCT (tag, tag_time)) AS n_tags
+FROM ({TAG_RATING_JOIN_SQL}) GROUP BY userId, movieId
+"""
+
+TAGS_ORDERED_SQL = f"""
+SELECT row_number() OVER (ORDER BY tag_time, userId DESC, movieId DESC, tag NULLS FIRST, rating) AS position,
+       userId, movieId, tag, tag_time, rating
+FROM ({TAG_RATING_JOIN_SQL})
+"""
+
+TAG_ENRICHMENT_SQL = f"""
+WITH g AS (
+  SELECT s.movieId, t.tag, s.relevance
+  FROM (SELECT *, avg(relevance) OVER (PARTITION BY movieId) AS a FROM genome_scores) s
+  LEFT JOIN genome_tags t USING (tagId) WHERE s.relevance >= s.a),
+r AS (SELECT userId, movieId, rating, min(timestamp) AS rating_time FROM ratings
+      WHERE rating IS NOT NULL GROUP BY ALL),
+e AS (SELECT t.userId, t.movieId, t.tag, t.timestamp AS tag_time, r.rating, r.rating_time
+      FROM (SELECT DISTINCT * FROM tags) t JOIN r USING (userId, movieId)),
+w AS (SELECT *, least(min(tag_time) OVER p, min(rating_time) OVER p) AS watch_time
+      FROM e WINDOW p AS (PARTITION BY userId, movieId))
+SELECT w.userId, w.movieId, w.tag, w.tag_time, w.rating, g.relevance,
+       coalesce(g.relevance, 0.01) AS relevance_filled, m.title, {GENRES_LIST_SQL} AS genres_list, w.watch_time
+FROM w LEFT JOIN g ON w.movieId = g.movieId AND w.tag IS NOT DISTINCT FROM g.tag
+LEFT JOIN movies m ON m.movieId = w.movieId
+"""

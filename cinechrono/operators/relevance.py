@@ -61,3 +61,31 @@ def relevance_fill(with_relevance: DataFrame, fill: float = 0.01) -> DataFrame:
     return with_relevance.withColumn(
         "relevance_filled", F.coalesce(F.col("relevance"), F.lit(fill))
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, compared by the tests.
+
+GENOME_RELEVANCE_SQL = """
+WITH s AS (SELECT *, avg(relevance) OVER (PARTITION BY movieId) AS avg_relevance FROM genome_scores)
+SELECT s.movieId, s.tagId, t.tag, s.relevance, s.avg_relevance
+FROM s LEFT JOIN genome_tags t USING (tagId) WHERE s.relevance >= s.avg_relevance
+"""
+
+MOVIE_MEAN_RELEVANCE_SQL = """
+SELECT movieId, avg(relevance) AS avg_relevance, count(*) AS n_tags FROM genome_scores GROUP BY movieId
+"""
+
+GENOME_TAGS_LEFT_SQL = """
+SELECT t.tagId, t.tag, s.movieId, s.relevance FROM genome_tags t LEFT JOIN genome_scores s USING (tagId)
+"""
+
+TAG_RELEVANCE_JOIN_SQL = f"""
+WITH g AS ({GENOME_RELEVANCE_SQL}),
+t AS (SELECT DISTINCT userId, movieId, tag, timestamp FROM tags)
+SELECT t.userId, t.movieId, t.tag, t.timestamp, g.relevance
+FROM t LEFT JOIN g ON t.movieId = g.movieId AND t.tag IS NOT DISTINCT FROM g.tag
+"""
+
+RELEVANCE_FILL_SQL = f"""
+SELECT *, coalesce(relevance, 0.01) AS relevance_filled FROM ({TAG_RELEVANCE_JOIN_SQL})
+"""

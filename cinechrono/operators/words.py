@@ -191,3 +191,88 @@ def split_genres(movies: DataFrame) -> DataFrame:
     return movies.select("movieId", items.alias("__items"), F.explode(distinct).alias("genre")).select(
         "movieId", "genre", F.array_position(F.col("__items"), F.col("genre")).cast("int").alias("position")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, compared by the tests.
+
+NORMALISED_TAG_SQL = (
+    r"lower(regexp_replace(regexp_replace(regexp_replace(regexp_replace(coalesce(tag, 'nan'), "
+    r"'[^\p{L}\p{N}_]', ' ', 'g'), '\s+[a-zA-Z]\s+', ' ', 'g'), '\s+', ' ', 'g'), '^b\s+', ''))"
+)
+TOKENS_SQL = f"list_filter(string_split({NORMALISED_TAG_SQL}, ' '), lambda t: t <> '')"
+LEMMA_MAP_CTE = "lm AS (SELECT map(list(word), list(lemma)) AS m, (SELECT list(word) FROM stop_words) AS s FROM lemmas)"
+CLEAN_TOKENS_SQL = (
+    f"list_filter(list_transform({TOKENS_SQL}, lambda t: coalesce(lm.m[t], t)), "
+    "lambda t: NOT list_contains(lm.s, t))"
+)
+
+TOKENIZE_SQL = f"""
+SELECT userId, movieId, timestamp, tag, {TOKENS_SQL} AS tokens FROM (SELECT DISTINCT * FROM tags)
+"""
+
+LEMMATIZE_SQL = f"""
+WITH {LEMMA_MAP_CTE}
+SELECT userId, movieId, timestamp, tag, list_transform({TOKENS_SQL}, lambda t: coalesce(lm.m[t], t)) AS lemmas
+FROM (SELECT DISTINCT * FROM tags), lm
+"""
+
+REMOVE_STOP_WORDS_SQL = f"""
+WITH {LEMMA_MAP_CTE}
+SELECT userId, movieId, timestamp, tag, {CLEAN_TOKENS_SQL} AS words
+FROM (SELECT DISTINCT * FROM tags), lm
+"""
+
+CLEAN_TEXT_SQL = f"""
+WITH {LEMMA_MAP_CTE}, c AS (SELECT userId, movieId, timestamp, tag, {CLEAN_TOKENS_SQL} AS tokens
+                            FROM (SELECT DISTINCT * FROM tags), lm)
+SELECT userId, movieId, timestamp, tag, array_to_string(tokens, ' ') AS clean, tokens FROM c
+"""
+
+SPLIT_GENRES_SQL = """
+WITH m AS (SELECT movieId, string_split(genres, '|') AS items FROM movies WHERE genres IS NOT NULL)
+SELECT movieId, g AS genre, CAST(list_position(items, g) AS INTEGER) AS position
+FROM m, unnest(list_distinct(list_filter(items, lambda x: x <> ''))) AS u(g)
+"""
+
+ENRICHED_TOKENS_CTE = f"""{LEMMA_MAP_CTE},
+er AS (SELECT DISTINCT t.userId, t.movieId, t.tag, t.timestamp AS tag_time, r.rating
+       FROM (SELECT DISTINCT * FROM tags) t
+       JOIN (SELECT DISTINCT userId, movieId, rating FROM ratings WHERE rating IS NOT NULL) r USING (userId, movieId)),
+et AS (SELECT er.*, {CLEAN_TOKENS_SQL} AS tokens FROM er, lm),
+wc AS (SELECT w AS word, count(*) AS n, CAST(length(w) AS INTEGER) AS length FROM et, unnest(tokens) AS u(w) GROUP BY w)"""
+
+WORD_COUNTS_SQL = f"""
+WITH {ENRICHED_TOKENS_CTE}
+SELECT word, n, length FROM wc
+"""
+
+TOP_WORDS_SQL = f"""
+WITH {ENRICHED_TOKENS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word, n
+FROM wc QUALIFY rank <= 20
+"""
+
+VOCABULARY_SQL = f"""
+WITH {ENRICHED_TOKENS_CTE}
+SELECT word, n FROM wc WHERE length > 1 AND n > 2000
+"""
+
+GENOME_VOCABULARY_SQL = f"""
+WITH {LEMMA_MAP_CTE},
+gt AS (SELECT {CLEAN_TOKENS_SQL} AS tokens FROM genome_tags, lm)
+SELECT w AS word, count(*) AS n FROM gt, unnest(tokens) AS u(w) WHERE length(w) > 1 GROUP BY w
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH {ENRICHED_TOKENS_CTE},
+best AS (SELECT et.userId, et.movieId, et.tag, et.tag_time, et.rating,
+                max(CASE WHEN wc.length > 1 THEN wc.n END) AS b
+         FROM et, unnest(et.tokens) AS u(w) JOIN wc ON wc.word = u.w GROUP BY ALL),
+th AS (SELECT unnest([200, 500, 800, 2000]) AS t)
+SELECT CAST(t AS BIGINT) AS min_word_freq,
+       (SELECT count(*) FROM wc WHERE length > 1 AND n > t) AS n_words,
+       (SELECT count(*) FROM best WHERE b > t) AS kept_rows,
+       (SELECT count(*) FROM et) AS total_rows,
+       round((SELECT count(*) FROM best WHERE b > t) / (SELECT count(*) FROM et), 2) AS kept_fraction
+FROM th
+"""
