@@ -360,3 +360,102 @@ def feature_catalogue(spark: SparkSession, folder: str, min_word_freq: int = 200
         F.lit("movie").alias("family"), F.lit("prev_avg_rating").alias("feature"), F.lit(1).cast("bigint").alias("n_in_family")
     )
     return listed.select("family", "feature", "n_in_family").unionByName(movie)
+
+
+# ------------------------------------------------------------- files and ingest
+
+
+def csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings written as header CSV text, read back with pinned types."""
+    from cinechrono.sources import files
+
+    store = RunStore(spark)
+    path = store.path("ratings_csv")
+    files.write_csv(_ratings(spark, folder), path)
+    return files.read_ratings_csv(spark, path)
+
+
+def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The movie catalogue written as header CSV, read back with inferred types."""
+    from cinechrono.sources import files
+
+    store = RunStore(spark)
+    path = store.path("movies_csv")
+    files.write_csv(read_table(spark, folder, "movies"), path)
+    return files.read_csv_inferred(spark, path).select("movieId", "title", "genres")
+
+
+def parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched tag events written twice in overwrite mode and read back."""
+    from cinechrono.sources import files
+
+    store = RunStore(spark)
+    rows = _build(spark, folder).enriched.select(
+        "userId", "movieId", "tag", "tag_time", "rating", "relevance", "genres_list", "watch_time"
+    )
+    path = store.path("roundtrip")
+    files.write_parquet(rows, path)
+    files.write_parquet(rows, path)
+    return spark.read.parquet(path)
+
+
+def training_tables_by_threshold(
+    spark: SparkSession, folder: str, thresholds: Sequence[int] = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Training tables for several vocabulary thresholds, one partition each;
+    every figure is read back from its partition alone."""
+    base = _build(spark, folder)
+    summaries = []
+    for t in sorted(set(int(x) for x in thresholds)):
+        b = base.for_threshold(t)
+        b.training
+        part = b.read_training()
+        n_features = b.vocabulary.agg(F.count(F.lit(1)).alias("n_features"))
+        figures = part.groupBy(F.lit(t).cast("bigint").alias("min_word_freq")).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sum("high_rating").alias("n_positive")
+        )
+        summaries.append(
+            figures.join(n_features.withColumn("min_word_freq", F.lit(t).cast("bigint")), "min_word_freq", "right")
+        )
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out.select(
+        "min_word_freq",
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+        F.col("n_features").cast("bigint"),
+        F.coalesce("n_positive", F.lit(0)).cast("bigint").alias("n_positive"),
+    )
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from cinechrono.operators.shape import tables_shape
+
+    names = ("ratings", "tags", "movies", "genome_scores", "genome_tags")
+    return tables_shape({n: read_table(spark, folder, n) for n in names})
+
+
+def ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated, de-duplicated ratings (bad rows written to a quarantine table)."""
+    from cinechrono.sources.ingest import validate_ratings
+
+    store = RunStore(spark)
+    result = validate_ratings(_ratings(spark, folder), read_table(spark, folder, "movies"))
+    store.write(result.quarantine, "ratings_quarantine")
+    return store.write(result.clean, "ratings_clean")
+
+
+def ingest_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """De-duplicated tags with unknown movies and bad times quarantined."""
+    from cinechrono.sources.ingest import validate_tags
+
+    store = RunStore(spark)
+    result = validate_tags(read_table(spark, folder, "tags"), read_table(spark, folder, "movies"))
+    store.write(result.quarantine, "tags_quarantine")
+    return store.write(result.clean, "tags_clean")
+
+
+def ingest_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    from cinechrono.sources.ingest import movie_catalogue
+
+    return RunStore(spark).write(movie_catalogue(read_table(spark, folder, "movies")), "catalogue")

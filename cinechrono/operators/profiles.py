@@ -196,7 +196,7 @@ def user_profile(
     features = F.array(
         *[F.struct(F.lit("tag").alias("kind"), F.lit(w).alias("feature")) for w in vocab],
         *[F.struct(F.lit("genre").alias("kind"), F.lit(g).alias("feature")) for g in genres],
-    )
+    ).cast("array<struct<kind:string,feature:string>>")
     grid = numbered.select(*EVENT, "ordinal", "event_words", "event_genres", F.explode(features).alias("f")).select(
         *EVENT, "ordinal", "event_words", "event_genres", "f.kind", "f.feature"
     )

@@ -197,13 +197,18 @@ class FeatureBuild:
             "min_word_freq", F.lit(self.config.min_word_freq).cast("bigint")
         )
         self.store.write(rows, "training", partition_by=["min_word_freq"], dynamic=True)
+        self._training_schema = rows.schema
         return self.read_training()
 
     def read_training(self) -> DataFrame:
-        """This threshold's partition of the written training table."""
+        """This threshold's partition of the written training table (the filter
+        on the partition column prunes every other threshold's folder)."""
+        schema = getattr(self, "_training_schema", None)
+        if schema is None:
+            schema = self.training_rows().withColumn("min_word_freq", F.lit(0).cast("bigint")).schema
         path = self.store.path("training")
-        part = f"{path}/min_word_freq={self.config.min_word_freq}"
-        return self.spark.read.option("basePath", path).parquet(part).drop("min_word_freq")
+        table = self.spark.read.schema(schema).parquet(path)
+        return table.filter(F.col("min_word_freq") == F.lit(self.config.min_word_freq)).drop("min_word_freq")
 
     @cached_property
     def model_matrix(self) -> DataFrame:
