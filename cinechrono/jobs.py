@@ -459,3 +459,135 @@ def ingest_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     from cinechrono.sources.ingest import movie_catalogue
 
     return RunStore(spark).write(movie_catalogue(read_table(spark, folder, "movies")), "catalogue")
+
+
+# ------------------------------------------------------------- models
+
+
+def _space(build: FeatureBuild):
+    from cinechrono.plans.model import FeatureSpace
+
+    return FeatureSpace(tuple(build.feature_words()), tuple(build.profile_genres), tuple(build.catalogue_genres))
+
+
+def _model_rows(spark: SparkSession, folder: str, min_word_freq: int, seed: int):
+    from cinechrono.plans.model import model_rows
+
+    b = _build(spark, folder, min_word_freq)
+    space = _space(b)
+    return b, space, model_rows(b.training, space, seed)
+
+
+def train_test_split(spark: SparkSession, folder: str, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
+    from cinechrono.plans import model
+
+    return model.train_test_split(_build(spark, folder, min_word_freq).training, seed)
+
+
+def time_based_split(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
+    from cinechrono.plans import model
+
+    return model.time_based_split(_build(spark, folder, min_word_freq).training)
+
+
+def cv_folds(spark: SparkSession, folder: str, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
+    from cinechrono.plans import model
+
+    return model.cv_folds(_build(spark, folder, min_word_freq).training, seed)
+
+
+def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, AUC, gini and log loss of the movie's running mean as a
+    predictor of a high rating, on hard labels and on the score itself."""
+    from cinechrono.plans import model
+
+    return model.running_mean_metrics(C.movie_history_all(_ratings(spark, folder)))
+
+
+def gbt_high_rating_model(spark: SparkSession, folder: str, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
+    """Boosted trees fitted on the train part (early stop on a validation share
+    of it), saved, and used to score the test part; the test metrics are
+    written beside the predictions."""
+    from cinechrono.plans import model
+
+    b, _, rows = _model_rows(spark, folder, min_word_freq, seed)
+    store = b.store
+    schema = "movieId bigint, userId bigint, high_rating int, probability double, prediction int"
+    train = rows.filter(F.col("split") == "train")
+    test = rows.filter(F.col("split") == "test")
+    if not model.has_rows(train):
+        return spark.createDataFrame([], schema)
+    fitted = model.fit(train, seed=seed)
+    fitted.write().overwrite().save(store.path("gbt_model"))
+    scored = model.score(fitted, test)
+    predictions = scored.select(
+        "movieId",
+        "userId",
+        F.col("high_rating").cast("int"),
+        "probability",
+        F.col("prediction").cast("int").alias("prediction"),
+        "label",
+        "predicted",
+    )
+    written = store.write(predictions, "gbt_test_predictions")
+    on_labels = written.select(F.lit("label").alias("kind"), "label", F.col("predicted").alias("score"), "predicted")
+    on_probs = written.select(F.lit("probability").alias("kind"), "label", F.col("probability").alias("score"), "predicted")
+    store.write(model.binary_metrics(on_labels.unionByName(on_probs)), "gbt_test_metrics")
+    return written.select("movieId", "userId", "high_rating", "probability", "prediction")
+
+
+def param_search(spark: SparkSession, folder: str, n_trials: int = 8, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
+    """Seeded random search over tree depth, learning rate, number of trees and
+    subsampling, ranked by accuracy on a validation share of the train part."""
+    from cinechrono.plans import model
+
+    _, _, rows = _model_rows(spark, folder, min_word_freq, seed)
+    return model.search(spark, rows, n_trials, seed)
+
+
+def cross_validated_accuracy(spark: SparkSession, folder: str, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
+    """Mean and standard deviation of accuracy over 10 hashed folds of the train part."""
+    from cinechrono.plans import model
+
+    _, _, rows = _model_rows(spark, folder, min_word_freq, seed)
+    return model.cross_validate(spark, rows)
+
+
+def permutation_importance(spark: SparkSession, folder: str, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
+    """Per named feature: test accuracy lost when its values are shuffled among test rows."""
+    from cinechrono.plans import model
+
+    _, space, rows = _model_rows(spark, folder, min_word_freq, seed)
+    train = rows.filter(F.col("split") == "train")
+    test = rows.filter(F.col("split") == "test")
+    schema = "feature string, base_accuracy double, shuffled_accuracy double, importance double"
+    if not model.has_rows(train) or not model.has_rows(test):
+        return spark.createDataFrame([], schema)
+    fitted = model.fit(train, seed=seed)
+    return model.permutation_importance(fitted, test, space.names(), seed)
+
+
+def explain_rows(spark: SparkSession, folder: str, n_rows: int = 10, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
+    """A few test rows with title, true label, predicted probability and the
+    row's named features (missing ones left out)."""
+    from cinechrono.plans import model
+
+    b, space, rows = _model_rows(spark, folder, min_word_freq, seed)
+    train = rows.filter(F.col("split") == "train")
+    test = rows.filter(F.col("split") == "test")
+    schema = "movieId bigint, userId bigint, title string, high_rating int, probability double, features map<string,double>"
+    if not model.has_rows(train) or not model.has_rows(test):
+        return spark.createDataFrame([], schema)
+    chosen = test.orderBy(F.xxhash64(F.lit(seed), "movieId", "userId"), "movieId", "userId").limit(n_rows)
+    scored = model.score(model.fit(train, seed=seed), chosen)
+    names = F.array(*[F.lit(n) for n in space.names()])
+    named = F.map_from_arrays(names, F.transform("vals", lambda x, i: F.when(F.col("miss")[i] == 0.0, x)))
+    titles = b.tables.movies.select("movieId", "title")
+    return scored.join(titles, "movieId", "left").select(
+        "movieId",
+        "userId",
+        "title",
+        F.col("high_rating").cast("int"),
+        "probability",
+        F.map_filter(named, lambda k, v: v.isNotNull()).alias("features"),
+    )
