@@ -591,3 +591,32 @@ def explain_rows(spark: SparkSession, folder: str, n_rows: int = 10, seed: int =
         "probability",
         F.map_filter(named, lambda k, v: v.isNotNull()).alias("features"),
     )
+
+
+# ------------------------------------------------------------- approximate figures
+
+
+def approx_top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    from cinechrono.operators.approx import frequent_words
+
+    return frequent_words(_build(spark, folder).word_counts, k)
+
+
+def approx_distinct_users_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    from cinechrono.operators.approx import distinct_users_per_year
+
+    return distinct_users_per_year(_ratings(spark, folder))
+
+
+def approx_movie_rating_median(spark: SparkSession, folder: str) -> DataFrame:
+    from cinechrono.operators.approx import movie_rating_quartiles
+
+    return movie_rating_quartiles(_ratings(spark, folder))
+
+
+def approx_user_gap_quantiles(
+    spark: SparkSession, folder: str, probabilities: Sequence[float] = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
+) -> DataFrame:
+    from cinechrono.operators.approx import value_quantiles
+
+    return value_quantiles(C.rating_gaps(_ratings(spark, folder)), "gap_days", probabilities)
