@@ -365,26 +365,6 @@ def feature_catalogue(spark: SparkSession, folder: str, min_word_freq: int = 200
 # ------------------------------------------------------------- files and ingest
 
 
-def csv_scan_typed(spark: SparkSession, folder: str) -> DataFrame:
-    """Ratings written as header CSV text, read back with pinned types."""
-    from cinechrono.sources import files
-
-    store = RunStore(spark)
-    path = store.path("ratings_csv")
-    files.write_csv(_ratings(spark, folder), path)
-    return files.read_ratings_csv(spark, path)
-
-
-def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """The movie catalogue written as header CSV, read back with inferred types."""
-    from cinechrono.sources import files
-
-    store = RunStore(spark)
-    path = store.path("movies_csv")
-    files.write_csv(read_table(spark, folder, "movies"), path)
-    return files.read_csv_inferred(spark, path).select("movieId", "title", "genres")
-
-
 def parquet_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Enriched tag events written twice in overwrite mode and read back."""
     from cinechrono.sources import files
@@ -620,104 +600,3 @@ def approx_user_gap_quantiles(
     from cinechrono.operators.approx import value_quantiles
 
     return value_quantiles(C.rating_gaps(_ratings(spark, folder)), "gap_days", probabilities)
-
-
-# ------------------------------------------------------------- streams
-
-
-def _stream_in_two_arrivals(spark: SparkSession, store: RunStore, name: str, table: DataFrame, build, keys, schema_of):
-    """Feed ``table`` as a file stream in two arrivals of three files each and
-    keep ``build(stream)`` current in an upsert log; the second arrival is read
-    by a restarted query from the same checkpoint."""
-    from cinechrono.streaming.runner import FileStream, UpsertLog, run_until_caught_up
-
-    source = FileStream(spark, store.path(f"{name}/input"), table.schema)
-    log = UpsertLog(spark, store.path(f"{name}/table"), keys, schema_of)
-    half = F.pmod(F.xxhash64(*table.columns), F.lit(2))
-    checkpoint = store.path(f"{name}/checkpoint")
-    for part in (0, 1):
-        source.arrive(table.filter(half == part), files=3)
-        run_until_caught_up(build(source.read()), log, checkpoint)
-    return log.current()
-
-
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
-
-
-def streaming_user_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-user first time, last time and count kept current from the rating stream."""
-    from cinechrono.streaming import live_tables
-
-    store = RunStore(spark)
-    schema = _schema(spark, "userId bigint, first_time timestamp_ntz, last_time timestamp_ntz, n_ratings bigint")
-    return _stream_in_two_arrivals(
-        spark, store, "user_activity", _ratings(spark, folder), live_tables.user_activity, ["userId"], schema
-    )
-
-
-def streaming_movie_running_mean(spark: SparkSession, folder: str) -> DataFrame:
-    from cinechrono.streaming import live_tables
-
-    store = RunStore(spark)
-    schema = _schema(spark, "movieId bigint, n_ratings bigint, mean_rating double, last_time timestamp_ntz")
-    return _stream_in_two_arrivals(
-        spark, store, "movie_running_mean", _ratings(spark, folder), live_tables.movie_running_mean, ["movieId"], schema
-    )
-
-
-def streaming_yearly_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    from cinechrono.streaming import live_tables
-
-    store = RunStore(spark)
-    schema = _schema(spark, "year int, n_ratings bigint, mean_rating double")
-    return _stream_in_two_arrivals(
-        spark, store, "yearly_ratings", _ratings(spark, folder), live_tables.yearly_ratings, ["year"], schema
-    )
-
-
-def streaming_tag_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from cinechrono.streaming import live_tables
-
-    store = RunStore(spark)
-    rules = _rules(spark, folder)
-    schema = _schema(spark, "word string, n bigint")
-    return _stream_in_two_arrivals(
-        spark,
-        store,
-        "tag_word_counts",
-        read_table(spark, folder, "tags"),
-        lambda s: live_tables.tag_word_counts(s, rules),
-        ["word"],
-        schema,
-    )
-
-
-def streaming_user_profile(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
-    """Each user's tag and genre totals kept current as tag events stream in;
-    ratings, catalogue and the vocabulary (from the full tables) are static."""
-    from cinechrono.operators.enrichment import catalogue
-    from cinechrono.operators.lookup import bounded_values
-    from cinechrono.streaming import live_tables
-
-    b = _build(spark, folder, min_word_freq)
-    vocab = b.feature_words()
-    t = b.tables
-    rated = t.ratings.filter(F.col("rating").isNotNull()).select("userId", "movieId", "rating").distinct()
-    schema = _schema(spark, "userId bigint, kind string, feature string, n bigint, rating_sum double")
-    totals = _stream_in_two_arrivals(
-        spark,
-        b.store,
-        "user_feature_totals",
-        t.tags,
-        lambda s: live_tables.user_feature_totals(s, rated, catalogue(t.movies), b.rules, vocab),
-        ["userId", "kind", "feature"],
-        schema,
-    )
-    totals = b.store.write(totals, "user_feature_totals_current")
-    genres = bounded_values(
-        totals.filter(F.col("kind") == "genre").select("feature").distinct().orderBy("feature"),
-        "feature",
-        b.config.max_literal_catalogue,
-    )
-    return live_tables.dense_user_profile(totals, vocab, genres)
