@@ -342,3 +342,135 @@ def movie_profile(movie_cum: DataFrame, movie_maps: DataFrame) -> DataFrame:
         "prev_rating",
         "prev_avg_rating",
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, compared by the tests.
+# Each takes the vocabulary threshold; the constants use the default 2000.
+
+
+def tag_words_cte(min_word_freq: int = 2000) -> str:
+    """CTEs ending in ``tw`` (surviving tag events) and ``vocab`` (word, n)."""
+    from cinechrono.operators.enrichment import TAG_ENRICHMENT_SQL
+    from cinechrono.operators.words import CLEAN_TOKENS_SQL, LEMMA_MAP_CTE
+
+    return f"""WITH {LEMMA_MAP_CTE},
+en AS ({TAG_ENRICHMENT_SQL}),
+et AS (SELECT en.*, {CLEAN_TOKENS_SQL} AS tokens FROM en, lm),
+wc AS (SELECT w AS word, count(*) AS n FROM et, unnest(tokens) AS u(w) GROUP BY w),
+vocab AS (SELECT word, n FROM wc WHERE length(word) > 1 AND n > {int(min_word_freq)}),
+vl AS (SELECT coalesce(list(word ORDER BY n DESC, word), []::VARCHAR[]) AS words FROM vocab),
+tw0 AS (SELECT et.* EXCLUDE (tokens), list_filter(vl.words, lambda w: list_contains(et.tokens, w)) AS words
+        FROM et, vl),
+tw AS (SELECT * FROM tw0 WHERE len(words) > 0)"""
+
+
+def tag_words_sql(min_word_freq: int = 2000) -> str:
+    return f"""{tag_words_cte(min_word_freq)}
+SELECT userId, movieId, tag_time, watch_time, rating, relevance, words, CAST(len(words) AS INTEGER) AS num_words
+FROM tw"""
+
+
+def distinct_views_sql(min_word_freq: int = 2000) -> str:
+    return f"""{tag_words_cte(min_word_freq)}
+SELECT movieId, userId, watch_time, rating, count(*) AS n_tag_rows FROM tw GROUP BY ALL"""
+
+
+def user_ordinal_sql(min_word_freq: int = 2000) -> str:
+    return f"""{tag_words_cte(min_word_freq)},
+v AS (SELECT DISTINCT userId, movieId, watch_time FROM tw)
+SELECT userId, movieId, watch_time,
+       CAST(row_number() OVER (PARTITION BY userId ORDER BY watch_time, CAST(movieId AS VARCHAR)) AS INTEGER) AS ordinal
+FROM v"""
+
+
+def movie_cumulative_sql(min_word_freq: int = 2000) -> str:
+    return f"""{tag_words_cte(min_word_freq)},
+v AS (SELECT DISTINCT movieId, userId, watch_time, rating FROM tw),
+n AS (SELECT *, row_number() OVER w AS ordinal,
+             sum(rating) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_rating
+      FROM v WINDOW w AS (PARTITION BY movieId ORDER BY watch_time, CAST(userId AS VARCHAR), rating))
+SELECT movieId, userId, watch_time, rating, CAST(ordinal AS INTEGER) AS ordinal, cum_rating,
+       cum_rating / ordinal AS avg_rating_cum
+FROM n"""
+
+
+def movie_prev_view_sql(min_word_freq: int = 2000) -> str:
+    return f"""WITH c AS ({movie_cumulative_sql(min_word_freq)}),
+p AS (SELECT *, lag(userId) OVER w AS prev_userId, lag(watch_time) OVER w AS prev_watch_time,
+             lag(avg_rating_cum) OVER w AS prev_avg_rating
+      FROM c WINDOW w AS (PARTITION BY movieId ORDER BY ordinal))
+SELECT movieId, userId, watch_time, rating, ordinal, avg_rating_cum, prev_userId, prev_watch_time, prev_avg_rating
+FROM p WHERE ordinal >= 2"""
+
+
+def user_tag_pivot_sql(min_word_freq: int = 2000) -> str:
+    return f"""{tag_words_cte(min_word_freq)},
+v AS (SELECT DISTINCT userId, movieId, watch_time FROM tw),
+ex AS (SELECT userId, movieId, watch_time, rating, unnest(words) AS word FROM tw),
+ag AS (SELECT userId, movieId, watch_time, word, avg(rating) AS r FROM ex GROUP BY ALL)
+SELECT v.userId, v.movieId, v.watch_time, vocab.word, CASE WHEN ag.r IS NULL THEN 0 ELSE 1 END AS used,
+       coalesce(ag.r, 0.0) AS rating
+FROM v CROSS JOIN vocab LEFT JOIN ag USING (userId, movieId, watch_time, word)"""
+
+
+def movie_tag_relevance_sql(min_word_freq: int = 2000) -> str:
+    return f"""{tag_words_cte(min_word_freq)},
+sc AS (SELECT * FROM tw WHERE relevance IS NOT NULL),
+mv AS (SELECT DISTINCT movieId FROM sc),
+ex AS (SELECT movieId, relevance, unnest(words) AS word FROM sc),
+ag AS (SELECT movieId, word, avg(relevance) AS r FROM ex GROUP BY ALL)
+SELECT mv.movieId, vocab.word, coalesce(ag.r, 0.0) AS mean_relevance
+FROM mv CROSS JOIN vocab LEFT JOIN ag USING (movieId, word)"""
+
+
+def movie_genres_sql(min_word_freq: int = 2000) -> str:
+    return f"""{tag_words_cte(min_word_freq)},
+mg AS (SELECT DISTINCT movieId, genres_list FROM tw WHERE len(genres_list) > 0),
+g AS (SELECT DISTINCT unnest(genres_list) AS genre FROM mg)
+SELECT movieId, genre, CASE WHEN list_contains(genres_list, genre) THEN 1 ELSE 0 END AS flag
+FROM mg CROSS JOIN g"""
+
+
+def user_profile_sql(min_word_freq: int = 2000) -> str:
+    """Ratings are half steps, so a mean is k / (2n) exactly; rounding half-up
+    is done on that fraction with integers, not on its binary double."""
+    return f"""{tag_words_cte(min_word_freq)},
+ev AS (SELECT userId, movieId, watch_time, rating, list_distinct(flatten(list(words))) AS ew,
+              max(title) AS title, max(genres_list) AS gl
+       FROM tw GROUP BY userId, movieId, watch_time, rating),
+evn AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY watch_time, CAST(movieId AS VARCHAR), rating)
+                  AS ordinal,
+               CASE WHEN title IS NOT NULL THEN coalesce(gl, []::VARCHAR[]) ELSE []::VARCHAR[] END AS eg
+        FROM ev),
+feats AS (SELECT 'tag' AS kind, word AS feature FROM vocab
+          UNION SELECT DISTINCT 'genre' AS kind, unnest(gl) AS feature FROM ev WHERE title IS NOT NULL),
+grid AS (SELECT evn.*, feats.kind, feats.feature,
+                CASE WHEN (feats.kind = 'tag' AND list_contains(ew, feats.feature))
+                       OR (feats.kind = 'genre' AND list_contains(eg, feats.feature)) THEN 1 ELSE 0 END AS has
+         FROM evn CROSS JOIN feats),
+cum AS (SELECT *, sum(has) OVER w AS n, sum(has * rating) OVER w AS s
+        FROM grid WINDOW w AS (PARTITION BY userId, kind, feature ORDER BY ordinal
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT userId, movieId, CAST(ordinal AS INTEGER) AS ordinal, kind, feature, CAST(n AS BIGINT) AS n,
+       CASE WHEN n = 0 THEN NULL ELSE ((CAST(2 * s AS BIGINT) * 100 + n) // (2 * n)) / 100.0 END AS avg_rating
+FROM cum"""
+
+
+def training_rows_sql(min_word_freq: int = 2000) -> str:
+    """Scalar columns of the training table (feature maps are checked through
+    the user profile and movie relevance they are built from)."""
+    return f"""WITH p AS ({movie_prev_view_sql(min_word_freq)})
+SELECT movieId, userId, watch_time, ordinal, prev_userId, prev_watch_time, prev_avg_rating,
+       CASE WHEN rating >= 4 THEN 1 ELSE 0 END AS high_rating
+FROM p"""
+
+
+TAG_WORDS_SQL = tag_words_sql()
+DISTINCT_VIEWS_SQL = distinct_views_sql()
+USER_ORDINAL_SQL = user_ordinal_sql()
+MOVIE_CUMULATIVE_SQL = movie_cumulative_sql()
+MOVIE_PREV_VIEW_SQL = movie_prev_view_sql()
+USER_TAG_PIVOT_SQL = user_tag_pivot_sql()
+MOVIE_TAG_RELEVANCE_SQL = movie_tag_relevance_sql()
+MOVIE_GENRES_SQL = movie_genres_sql()
+USER_PROFILE_SQL = user_profile_sql()
