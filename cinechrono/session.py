@@ -53,7 +53,12 @@ class RunStore:
             writer = writer.partitionBy(*partition_by)
         path = self.path(name)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        schema = df.schema
+        if partition_by:
+            rest = [f for f in schema.fields if f.name not in partition_by]
+            parts = [schema[c] for c in partition_by]
+            schema = type(schema)(rest + parts)
+        return self.spark.read.schema(schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
