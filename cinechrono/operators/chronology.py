@@ -16,7 +16,8 @@ from cinechrono.operators.scan import first_rows, ordered_scan
 
 
 def user_order() -> list[Column]:
-    return [F.col("timestamp").asc(), F.col("movieId").asc(), F.col("rating").asc_nulls_first()]
+    """Time, then movie id, then rating; ascending with nulls first."""
+    return [F.col("timestamp"), F.col("movieId"), F.col("rating")]
 
 
 def distinct_ratings(ratings: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cinechrono.config import FeatureConfig
 from cinechrono.functions.text import string_array
 from cinechrono.functions.timeops import floor_div, time_bucket
-from cinechrono.operators.scan import ordered_scan
+from cinechrono.operators.scan import catalogue_scan, ordered_scan
 
 VIEW = ["userId", "movieId", "watch_time"]
 EVENT = ["userId", "movieId", "watch_time", "rating"]
@@ -184,32 +184,48 @@ def catalogue_genres(words: DataFrame) -> DataFrame:
     return words.select(F.explode("genres_list").alias("genre")).distinct()
 
 
+def numbered_user_events(words: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """``user_events`` numbered 1..n per user in watch order (ties: movie id as
+    text, then rating)."""
+    return ordered_scan(user_events(words), ["userId"], user_view_order(), _day(cfg), number="ordinal")
+
+
 def user_profile(
-    words: DataFrame, vocab: Sequence[str], genres: Sequence[str], cfg: FeatureConfig = FeatureConfig()
+    words: DataFrame,
+    vocab: Sequence[str],
+    genres: Sequence[str],
+    cfg: FeatureConfig = FeatureConfig(),
+    numbered: DataFrame | None = None,
 ) -> DataFrame:
     """Per user event and feature: how many of the user's events so far (this
     one included) had the feature, and their mean rating rounded half-up to two
     places (null before the first).  Keeps watch_time and rating so the rows can
-    be matched to the exact event later."""
-    events = user_events(words)
-    numbered = ordered_scan(events, ["userId"], user_view_order(), _day(cfg), number="ordinal")
+    be matched to the exact event later.
+
+    ``numbered`` is ``numbered_user_events(words)`` when already written.  The
+    grid of events times features is built after the events are placed and is
+    never shuffled (see ``operators.scan.catalogue_scan``)."""
+    if numbered is None:
+        numbered = numbered_user_events(words, cfg)
     features = F.array(
         *[F.struct(F.lit("tag").alias("kind"), F.lit(w).alias("feature")) for w in vocab],
         *[F.struct(F.lit("genre").alias("kind"), F.lit(g).alias("feature")) for g in genres],
     ).cast("array<struct<kind:string,feature:string>>")
-    grid = numbered.select(*EVENT, "ordinal", "event_words", "event_genres", F.explode(features).alias("f")).select(
-        *EVENT, "ordinal", "event_words", "event_genres", "f.kind", "f.feature"
-    )
-    has = F.when(
-        F.col("kind") == "tag", F.array_contains("event_words", F.col("feature"))
-    ).otherwise(F.array_contains("event_genres", F.col("feature")))
-    grid = grid.withColumn("has", F.when(has, 1).otherwise(0).cast("bigint"))
-    cum = ordered_scan(
-        grid,
-        ["userId", "kind", "feature"],
-        [F.col("ordinal")],
-        _ordinal_block(cfg),
-        sums={"n": F.col("has"), "s": F.col("has") * F.col("rating")},
+
+    def values(f: Column) -> dict[str, Column]:
+        has = F.when(
+            f["kind"] == "tag", F.array_contains("event_words", f["feature"])
+        ).otherwise(F.array_contains("event_genres", f["feature"]))
+        flag = F.when(has, 1).otherwise(0).cast("bigint")
+        return {"n": flag, "s": flag * F.col("rating")}
+
+    cum = catalogue_scan(
+        numbered.select(*EVENT, "ordinal", "event_words", "event_genres"),
+        "userId",
+        "ordinal",
+        cfg.ordinal_bucket,
+        features,
+        values,
     )
     return cum.select(
         *EVENT,

@@ -9,9 +9,10 @@ the same computation in two levels, like a parallel prefix sum:
    the ordering (a day of time, a block of ordinals) that never decreases along
    the order; a window inside each slice gives local positions, local running
    sums and local previous rows;
-2. a summary with one row per ``(key, bucket)`` (counts, last running sums, last
-   row) is scanned per key in bucket order to give each slice its offset and
-   the row just before it, and is joined back on ``(key, bucket)``.
+2. a summary with one row per ``(key, bucket)`` (row count, slice sums, last
+   row), aggregated from the input with partial aggregation, is scanned per
+   key in bucket order to give each slice its offset and the row just before
+   it, and is joined back on ``(key, bucket)``.
 
 The large side is shuffled once; only the narrow summary is shuffled again.
 Orders must be total on the rows (include enough tie-break columns), so that the
@@ -20,7 +21,9 @@ result does not depend on how ties happen to arrive.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+
+from cinechrono.functions.timeops import floor_div
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,12 +54,19 @@ def ordered_scan(
 ) -> DataFrame:
     """Per-key running computations in ``order``.
 
+    order: sort expressions, total on the rows of a key; plain (ascending,
+        nulls first) expressions when ``lags`` are asked, since the last row
+        of a slice is then found by the largest value of ``struct(*order)``.
     number: name of a 1-based position column.
     sums: ``{name: value}`` running sums from the key's first row to this row.
     prev_sums: ``{name: sum name}`` that running sum at the previous row.
     lags: ``{name: value}`` value at the previous row (null on the first row).
     totals: ``{name: (fn, value)}`` whole-key aggregates, fn in count/sum/min/max.
     dedup: drop exact repeated rows first, sharing the same shuffle.
+
+    The per-slice summary (row count, slice sums, last row) is an aggregate of
+    the input itself, computed with partial aggregation before its shuffle,
+    so it never waits for or repeats the sorted windows of the large side.
     """
     sums = dict(sums or {})
     prev_sums = dict(prev_sums or {})
@@ -65,14 +75,17 @@ def ordered_scan(
     keys = list(keys)
     part = [*keys, _BUCKET]
 
-    d = df.withColumn(_BUCKET, bucket).repartition(*[F.col(c) for c in part])
+    bucketed = df.withColumn(_BUCKET, bucket)
+    d = bucketed.repartition(*[F.col(c) for c in part])
     if dedup:
         d = d.dropDuplicates()
+    src = d if dedup else bucketed
     sources = {f"__sv_{n}": c for n, c in sums.items()}
     sources.update({f"__lv_{n}": c for n, c in lags.items()})
     sources.update({f"__tv_{n}": c for n, (_, c) in totals.items()})
     if sources:
         d = d.withColumns(sources)
+        src = src.withColumns(sources)
 
     w = Window.partitionBy(*part).orderBy(*order)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -83,24 +96,24 @@ def ordered_scan(
         local[f"__ll_{n}"] = F.lag(f"__lv_{n}").over(w)
     d = d.withColumns(local)
     if prev_sums:
-        d = d.withColumns({f"__lp_{n}": F.lag(f"__ls_{src}").over(w) for n, src in prev_sums.items()})
+        d = d.withColumns({f"__lp_{n}": F.lag(f"__ls_{src_}").over(w) for n, src_ in prev_sums.items()})
 
     aggs = [F.count(F.lit(1)).alias("__bn")]
-    last = [F.col(f"__ls_{n}").alias(f"s_{n}") for n in sums]
-    last += [F.col(f"__lv_{n}").alias(f"l_{n}") for n in lags]
-    if last:
-        aggs.append(F.max_by(F.struct(*last), F.col("__ln")).alias("__blast"))
+    aggs += [F.sum(f"__sv_{n}").alias(f"__bs_{n}") for n in sums]
+    if lags:
+        last = F.struct(*[F.col(f"__lv_{n}").alias(f"l_{n}") for n in lags])
+        aggs.append(F.max_by(last, F.struct(*order)).alias("__blast"))
     partial = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
     for n, (fn, _) in totals.items():
         aggs.append(partial[fn](f"__tv_{n}").alias(f"__bt_{n}"))
-    summary = d.groupBy(*part).agg(*aggs)
+    summary = src.groupBy(*part).agg(*aggs)
 
     ws = _window(keys).orderBy(_BUCKET)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     whole = _window(keys)
     offsets = {"__on": F.coalesce(F.sum("__bn").over(before), F.lit(0))}
     for n in sums:
-        offsets[f"__os_{n}"] = F.sum(F.col("__blast")[f"s_{n}"]).over(before)
+        offsets[f"__os_{n}"] = F.sum(f"__bs_{n}").over(before)
     if lags:
         offsets["__oprev"] = F.lag("__blast").over(ws)
     combine = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
@@ -114,9 +127,9 @@ def ordered_scan(
         res[number] = (F.col("__on") + F.col("__ln")).cast("int")
     for n in sums:
         res[n] = _add(F.col(f"__os_{n}"), F.col(f"__ls_{n}"))
-    for n, src in prev_sums.items():
-        res[n] = F.when(F.col("__ln") == 1, F.col(f"__os_{src}")).otherwise(
-            _add(F.col(f"__os_{src}"), F.col(f"__lp_{n}"))
+    for n, src_ in prev_sums.items():
+        res[n] = F.when(F.col("__ln") == 1, F.col(f"__os_{src_}")).otherwise(
+            _add(F.col(f"__os_{src_}"), F.col(f"__lp_{n}"))
         )
     for n in lags:
         res[n] = F.when(F.col("__ln") == 1, F.col("__oprev")[f"l_{n}"]).otherwise(F.col(f"__ll_{n}"))
@@ -126,6 +139,66 @@ def ordered_scan(
     return out.drop(*[c for c in out.columns if c.startswith("__")])
 
 
+def catalogue_scan(
+    df: DataFrame,
+    key: str,
+    position: str,
+    block: int,
+    catalogue: Column,
+    values: Callable[[Column], Mapping[str, Column]],
+) -> DataFrame:
+    """One row per input row and catalogue entry, with per-(key, entry) running
+    sums over the key's rows in ``position`` order.
+
+    position: 1-based, unique position of the row within its key.
+    block: positions per slice; a slice is the unit of placement.
+    catalogue: an ``array<struct>`` literal, such as the feature list of a
+        dense profile; each element's fields become output columns.
+    values: for a catalogue element, ``{name: value}`` non-null values whose
+        running sums are returned under ``name``.
+
+    The output is the catalogue size times larger than the input, so it is
+    never shuffled.  Rows are placed by (key, slice) into an explicit number of
+    partitions (adaptive execution would size merged partitions by the rows
+    before expansion).  Each slice's starting sums per entry come from a
+    summary aggregated with partial aggregation, scanned per (key, entry) over
+    slices and gathered into one array per (key, slice) indexed by entry
+    position; it is joined to the rows on exactly their placement keys before
+    the expansion, and the expansion reads its own entry's offsets by index.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = df.columns
+    bucketed = df.withColumn(_BUCKET, floor_div(F.col(position).cast("bigint"), block))
+
+    def cells(with_offsets: bool) -> Column:
+        def cell(e: Column, i: Column) -> Column:
+            fields = [e.alias("__e"), i.alias("__i")]
+            fields += [v.alias(f"__v_{n}") for n, v in values(e).items()]
+            if with_offsets:
+                fields.append(F.col("__off")[i].alias("__o"))
+            return F.struct(*fields)
+
+        return F.transform(catalogue, cell)
+
+    names = list(values(F.col("__probe")).keys())
+    grid = bucketed.select(key, _BUCKET, F.explode(cells(False)).alias("__c")).select(key, _BUCKET, "__c.*")
+    per_slice = grid.groupBy(key, _BUCKET, "__i").agg(*[F.sum(f"__v_{n}").alias(f"__b_{n}") for n in names])
+    before = Window.partitionBy(key, "__i").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_slice.select(
+        key, _BUCKET, "__i", *[F.sum(f"__b_{n}").over(before).alias(f"__o_{n}") for n in names]
+    )
+    offsets = starts.groupBy(key, _BUCKET).agg(
+        F.array_sort(F.collect_list(F.struct("__i", *[f"__o_{n}" for n in names]))).alias("__off")
+    )
+
+    placed = bucketed.repartition(parts, F.col(key), F.col(_BUCKET))
+    joined = placed.join(offsets.hint("shuffle_hash"), [key, _BUCKET], "inner")
+    expanded = joined.select(*cols, _BUCKET, F.explode(cells(True)).alias("__c")).select(*cols, _BUCKET, "__c.*")
+    w = Window.partitionBy(key, "__i", _BUCKET).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {n: _add(F.col("__o")[f"__o_{n}"], F.sum(f"__v_{n}").over(w)) for n in names}
+    return expanded.withColumns(sums).select(*cols, "__e.*", *names)
+
+
 def first_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, number: str
 ) -> DataFrame:

@@ -102,13 +102,15 @@ def keep_vocabulary(
     the row, each once, by descending count then word) and ``num_words``.
 
     A vocabulary known to be small is inlined into the expression, so the
-    filter runs inside the scan with no shuffle.  Otherwise the row's distinct
-    tokens are joined to the vocabulary and regrouped by the row's columns
-    (rows are distinct, so their columns identify them).
+    filter runs inside the scan with no shuffle.  ``array_intersect`` keeps
+    the order of its first argument and drops repeats, and refers to the token
+    expression once (a lambda over the vocabulary would re-evaluate the whole
+    cleaning per vocabulary word).  Otherwise the row's distinct tokens are
+    joined to the vocabulary and regrouped by the row's columns (rows are
+    distinct, so their columns identify them).
     """
     if words is not None:
-        vocab_arr = string_array(words)
-        kept = rows.withColumn("words", F.filter(vocab_arr, lambda w: F.array_contains(F.col(tokens), w)))
+        kept = rows.withColumn("words", F.array_intersect(string_array(words), F.col(tokens)))
         kept = kept.drop(tokens).filter(F.size("words") > 0)
         return kept.withColumn("num_words", F.size("words"))
     cols = [c for c in rows.columns if c != tokens]

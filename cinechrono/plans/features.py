@@ -8,8 +8,9 @@ from a short lineage (a lost executor recomputes from the last written table):
                    watch time (shared by the text, user and movie branches);
 3. ``vocabulary``  cleaned words counted over enriched events and pruned;
 4. ``tag_words``   enriched events with their surviving vocabulary words;
-5. ``user_profile`` and ``movie_profile``  running figures per user and movie;
-6. ``training``    each movie view joined to the previous viewer's profile,
+5. ``user_events``  distinct user events numbered in watch order;
+6. ``user_profile`` and ``movie_profile``  running figures per user and movie;
+7. ``training``    each movie view joined to the previous viewer's profile,
                    partitioned by the vocabulary threshold.
 
 Only two small catalogues come to the driver, after a size check: the
@@ -136,13 +137,18 @@ class FeatureBuild:
         """Genres of all event movies with a list: the movie genre flags."""
         return self._genres(P.catalogue_genres(self.tag_words))
 
+    @cached_property
+    def user_events(self) -> DataFrame:
+        """Distinct user events numbered in watch order, with their words and genres."""
+        return self.store.write(P.numbered_user_events(self.tag_words, self.config), self._name("user_events"))
+
     @cached_property
     def user_profile(self) -> DataFrame:
         words = self.feature_words()
         genres = self.profile_genres
         if len(words) + len(genres) > self.config.max_dense_features:
             raise CatalogueTooLarge("too many features for a dense user profile")
-        prof = P.user_profile(self.tag_words, words, genres, self.config)
+        prof = P.user_profile(self.tag_words, words, genres, self.config, numbered=self.user_events)
         return self.store.write(prof, self._name("user_profile"))
 
     @cached_property

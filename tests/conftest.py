@@ -37,7 +37,7 @@ def spark() -> SparkSession:
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="cinechrono-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        # spark.checkpoint.dir is a core setting that a running session may not
+        # change; the context's checkpoint folder is read as its fallback.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cinechrono-tests-"))
     return session

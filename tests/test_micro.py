@@ -127,6 +127,30 @@ def test_scan_matches_plain_window_for_any_bucket(spark, bucket_width):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
+@pytest.mark.parametrize("block", [1, 2, 7, 1000])
+def test_catalogue_scan_matches_plain_window_for_any_block(spark, block):
+    from pyspark.sql import Window
+
+    # key 1 has a long history, key 2 a short one, key 3 a single row
+    rows = [(1, i, ["x", "y"][: i % 3], float(i % 5)) for i in range(1, 26)]
+    rows += [(2, i, ["y"] if i % 2 else [], 2.5) for i in range(1, 6)] + [(3, 1, [], 1.0)]
+    df = spark.createDataFrame(rows, "k bigint, pos int, items array<string>, v double")
+    catalogue = F.array(*[F.struct(F.lit(f).alias("name")) for f in ("x", "y", "z")])
+
+    def values(e):
+        hit = F.array_contains("items", e["name"]).cast("bigint")
+        return {"n": hit, "s": hit * F.col("v")}
+
+    got = scan.catalogue_scan(df, "k", "pos", block, catalogue, values)
+    grid = df.withColumn("name", F.explode(F.array(F.lit("x"), F.lit("y"), F.lit("z"))))
+    grid = grid.withColumn("hit", F.array_contains("items", F.col("name")).cast("bigint"))
+    w = Window.partitionBy("k", "name").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = grid.select("k", "pos", "name", F.sum("hit").over(w).alias("n"), F.sum(F.col("hit") * F.col("v")).over(w).alias("s"))
+    cols = ["k", "pos", "name", "n", "s"]
+    assert got.count() == df.count() * 3
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
 def test_metrics_with_ties(spark):
     # one of each: true positive, false positive, true negative, false negative
     rows = [("score", 1.0, 0.9, 1.0), ("score", 0.0, 0.9, 1.0), ("score", 0.0, 0.2, 0.0), ("score", 1.0, 0.2, 0.0)]
