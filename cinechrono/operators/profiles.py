@@ -83,20 +83,25 @@ def user_tag_pivot(words: DataFrame, vocab: Sequence[str]) -> DataFrame:
     )
 
 
+def _catalogue(values: Sequence[str], name: str) -> Column:
+    """An ``array<struct<name:string>>`` literal in the given order."""
+    return F.array(*[F.struct(F.lit(v).alias(name)) for v in values]).cast(f"array<struct<{name}:string>>")
+
+
 def user_tag_cumulative(words: DataFrame, vocab: Sequence[str], cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     views = user_views(words)
     numbered = ordered_scan(views, ["userId"], user_view_order()[:2], _day(cfg), number="ordinal")
-    grid = _grid(numbered, vocab, "word")
-    r = F.col("word_rating")[F.col("word")]
-    grid = grid.withColumns(
-        {"used": F.when(r.isNotNull(), 1).otherwise(0).cast("bigint"), "r": F.coalesce(r, F.lit(0.0))}
-    )
-    cum = ordered_scan(
-        grid,
-        ["userId", "word"],
-        [F.col("ordinal")],
-        _ordinal_block(cfg),
-        sums={"cum_used": F.col("used"), "cum_rating": F.col("r")},
+
+    def values(e: Column) -> dict[str, Column]:
+        r = F.col("word_rating")[e["word"]]
+        return {
+            "cum_used": F.when(r.isNotNull(), 1).otherwise(0).cast("bigint"),
+            "cum_rating": F.coalesce(r, F.lit(0.0)),
+        }
+
+    cum = catalogue_scan(
+        numbered.select("userId", "movieId", "ordinal", "word_rating"),
+        "userId", "ordinal", cfg.ordinal_bucket, _catalogue(vocab, "word"), values,
     )
     return cum.select("userId", "movieId", "ordinal", "word", "cum_used", "cum_rating")
 
@@ -124,20 +129,17 @@ def user_genre_pivot(words: DataFrame, genres: Sequence[str]) -> DataFrame:
 def user_genre_cumulative(words: DataFrame, genres: Sequence[str], cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     views = genre_views(words)
     numbered = ordered_scan(views, ["userId"], user_view_order()[:2], _day(cfg), number="ordinal")
-    grid = _grid(numbered, genres, "genre")
-    has = F.array_contains(F.col("genres_list"), F.col("genre"))
-    grid = grid.withColumns(
-        {
-            "has": F.when(has, 1).otherwise(0).cast("bigint"),
-            "r": F.when(has, F.col("view_rating")).otherwise(F.lit(0.0)),
+
+    def values(e: Column) -> dict[str, Column]:
+        has = F.array_contains(F.col("genres_list"), e["genre"])
+        return {
+            "cum_has": F.when(has, 1).otherwise(0).cast("bigint"),
+            "cum_rating": F.when(has, F.col("view_rating")).otherwise(F.lit(0.0)),
         }
-    )
-    cum = ordered_scan(
-        grid,
-        ["userId", "genre"],
-        [F.col("ordinal")],
-        _ordinal_block(cfg),
-        sums={"cum_has": F.col("has"), "cum_rating": F.col("r")},
+
+    cum = catalogue_scan(
+        numbered.select("userId", "movieId", "ordinal", "genres_list", "view_rating"),
+        "userId", "ordinal", cfg.ordinal_bucket, _catalogue(genres, "genre"), values,
     )
     return cum.select("userId", "movieId", "ordinal", "genre", "cum_has", "cum_rating")
 
@@ -289,20 +291,35 @@ def movie_cumulative(words: DataFrame, cfg: FeatureConfig = FeatureConfig()) ->
     )
 
 
-def movie_tag_relevance(words: DataFrame, vocab: Sequence[str]) -> DataFrame:
-    """Per movie with any non-null relevance, and every vocabulary word: mean
-    relevance of the movie's events holding the word (0.0 if none)."""
+def movie_word_relevance(words: DataFrame, vocab: Sequence[str]) -> DataFrame:
+    """Per movie with any non-null relevance: ``word_relevance``, a map over the
+    whole vocabulary of the mean relevance of the movie's events holding the
+    word (0.0 if none).
+
+    Means are aggregated sparsely per (movie, word met) with partial
+    aggregation; each movie's dense map is then filled from its own small map
+    of met words, so no movies-times-vocabulary grid is joined or shuffled.
+    """
     scored = words.filter(F.col("relevance").isNotNull())
     sparse = (
         scored.select("movieId", "relevance", F.explode("words").alias("word"))
         .groupBy("movieId", "word")
         .agg(F.avg("relevance").alias("mean_relevance"))
+        .groupBy("movieId")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "mean_relevance"))).alias("__met"))
     )
-    movies = scored.select("movieId").distinct()
-    grid = _grid(movies, vocab, "word")
-    return grid.join(sparse, ["movieId", "word"], "left").select(
-        "movieId", "word", F.coalesce(F.col("mean_relevance"), F.lit(0.0)).alias("mean_relevance")
-    )
+    names = string_array(sorted(vocab))
+    zeros = F.map_from_arrays(names, F.array_repeat(F.lit(0.0), len(vocab)))
+    # map_zip_with matches keys through a hash index, linear in the map sizes
+    dense = F.map_zip_with(zeros, F.col("__met"), lambda _, zero, met: F.coalesce(met, zero))
+    return sparse.select("movieId", dense.alias("word_relevance"))
+
+
+def movie_tag_relevance(words: DataFrame, vocab: Sequence[str]) -> DataFrame:
+    """Per movie with any non-null relevance, and every vocabulary word: mean
+    relevance of the movie's events holding the word (0.0 if none)."""
+    maps = movie_word_relevance(words, vocab)
+    return maps.select("movieId", F.explode("word_relevance").alias("word", "mean_relevance"))
 
 
 def movie_genre_lists(words: DataFrame) -> DataFrame:
@@ -322,9 +339,7 @@ def movie_catalogue_maps(words: DataFrame, vocab: Sequence[str], genres: Sequenc
     """Per movie of the events: ``word_relevance`` (dense over the vocabulary,
     null when the movie has no relevance) and ``genre_flags`` (dense over the
     genre catalogue, null without genres)."""
-    rel = movie_tag_relevance(words, vocab).groupBy("movieId").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("word", "mean_relevance")))).alias("word_relevance")
-    )
+    rel = movie_word_relevance(words, vocab)
     cat = string_array(list(genres))
     flags = (
         words.select("movieId", "genres_list")
@@ -429,6 +444,45 @@ SELECT v.userId, v.movieId, v.watch_time, vocab.word, CASE WHEN ag.r IS NULL THE
 FROM v CROSS JOIN vocab LEFT JOIN ag USING (userId, movieId, watch_time, word)"""
 
 
+def user_tag_cumulative_sql(min_word_freq: int = 2000) -> str:
+    return f"""{tag_words_cte(min_word_freq)},
+v AS (SELECT DISTINCT userId, movieId, watch_time FROM tw),
+vo AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY watch_time, CAST(movieId AS VARCHAR)) AS ordinal
+       FROM v),
+ex AS (SELECT userId, movieId, watch_time, rating, unnest(words) AS word FROM tw),
+ag AS (SELECT userId, movieId, watch_time, word, avg(rating) AS r FROM ex GROUP BY ALL),
+p AS (SELECT vo.userId, vo.movieId, vo.ordinal, vocab.word, CASE WHEN ag.r IS NULL THEN 0 ELSE 1 END AS used,
+             coalesce(ag.r, 0.0) AS rating
+      FROM vo CROSS JOIN vocab LEFT JOIN ag USING (userId, movieId, watch_time, word))
+SELECT userId, movieId, CAST(ordinal AS INTEGER) AS ordinal, word, CAST(sum(used) OVER w AS BIGINT) AS cum_used,
+       sum(rating) OVER w AS cum_rating
+FROM p WINDOW w AS (PARTITION BY userId, word ORDER BY ordinal ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
+def _genre_views_cte(min_word_freq: int) -> str:
+    return f"""{tag_words_cte(min_word_freq)},
+gv AS (SELECT userId, movieId, watch_time, title, avg(rating) AS vr, max(genres_list) AS gl FROM tw
+       WHERE title IS NOT NULL AND len(genres_list) > 0 GROUP BY userId, movieId, watch_time, title),
+g AS (SELECT DISTINCT unnest(gl) AS genre FROM gv),
+gp AS (SELECT gv.*, g.genre, CASE WHEN list_contains(gl, g.genre) THEN 1 ELSE 0 END AS has_genre,
+              CASE WHEN list_contains(gl, g.genre) THEN vr ELSE 0.0 END AS rating
+       FROM gv CROSS JOIN g)"""
+
+
+def user_genre_pivot_sql(min_word_freq: int = 2000) -> str:
+    return f"""{_genre_views_cte(min_word_freq)}
+SELECT userId, movieId, watch_time, title, genre, has_genre, rating FROM gp"""
+
+
+def user_genre_cumulative_sql(min_word_freq: int = 2000) -> str:
+    return f"""{_genre_views_cte(min_word_freq)},
+o AS (SELECT *, row_number() OVER (PARTITION BY userId, genre ORDER BY watch_time, CAST(movieId AS VARCHAR))
+                AS ordinal FROM gp)
+SELECT userId, movieId, CAST(ordinal AS INTEGER) AS ordinal, genre, CAST(sum(has_genre) OVER w AS BIGINT) AS cum_has,
+       sum(rating) OVER w AS cum_rating
+FROM o WINDOW w AS (PARTITION BY userId, genre ORDER BY ordinal ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
 def movie_tag_relevance_sql(min_word_freq: int = 2000) -> str:
     return f"""{tag_words_cte(min_word_freq)},
 sc AS (SELECT * FROM tw WHERE relevance IS NOT NULL),
@@ -487,6 +541,9 @@ USER_ORDINAL_SQL = user_ordinal_sql()
 MOVIE_CUMULATIVE_SQL = movie_cumulative_sql()
 MOVIE_PREV_VIEW_SQL = movie_prev_view_sql()
 USER_TAG_PIVOT_SQL = user_tag_pivot_sql()
+USER_TAG_CUMULATIVE_SQL = user_tag_cumulative_sql()
+USER_GENRE_PIVOT_SQL = user_genre_pivot_sql()
+USER_GENRE_CUMULATIVE_SQL = user_genre_cumulative_sql()
 MOVIE_TAG_RELEVANCE_SQL = movie_tag_relevance_sql()
 MOVIE_GENRES_SQL = movie_genres_sql()
 USER_PROFILE_SQL = user_profile_sql()

@@ -20,6 +20,9 @@ CASES = {
     "movie_cumulative": P.movie_cumulative_sql,
     "movie_prev_view": P.movie_prev_view_sql,
     "user_tag_pivot": P.user_tag_pivot_sql,
+    "user_tag_cumulative": P.user_tag_cumulative_sql,
+    "user_genre_pivot": P.user_genre_pivot_sql,
+    "user_genre_cumulative": P.user_genre_cumulative_sql,
     "movie_tag_relevance": P.movie_tag_relevance_sql,
     "movie_genres": P.movie_genres_sql,
     "user_profile": P.user_profile_sql,
