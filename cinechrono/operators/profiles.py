@@ -192,21 +192,23 @@ def numbered_user_events(words: DataFrame, cfg: FeatureConfig = FeatureConfig())
     return ordered_scan(user_events(words), ["userId"], user_view_order(), _day(cfg), number="ordinal")
 
 
-def user_profile(
+def user_profile_maps(
     words: DataFrame,
     vocab: Sequence[str],
     genres: Sequence[str],
     cfg: FeatureConfig = FeatureConfig(),
     numbered: DataFrame | None = None,
 ) -> DataFrame:
-    """Per user event and feature: how many of the user's events so far (this
-    one included) had the feature, and their mean rating rounded half-up to two
-    places (null before the first).  Keeps watch_time and rating so the rows can
-    be matched to the exact event later.
+    """The user profile, one row per user event: ``tags`` and ``genres`` map each
+    feature to ``struct<n, avg_rating>``, where n counts the user's events so
+    far (this one included) having the feature and avg_rating is their mean
+    rating rounded half-up to two places (null before the first).
 
     ``numbered`` is ``numbered_user_events(words)`` when already written.  The
     grid of events times features is built after the events are placed and is
-    never shuffled (see ``operators.scan.catalogue_scan``)."""
+    never shuffled (see ``operators.scan.catalogue_scan``); it is folded back
+    into one row per event on keys that include the placement slice, which
+    needs no shuffle either."""
     if numbered is None:
         numbered = numbered_user_events(words, cfg)
     features = F.array(
@@ -228,26 +230,64 @@ def user_profile(
         cfg.ordinal_bucket,
         features,
         values,
+        slice_col="slice",
     )
-    return cum.select(
-        *EVENT,
-        "ordinal",
-        "kind",
-        "feature",
+    cell = F.struct(
         F.col("n").cast("bigint").alias("n"),
         F.round(F.try_divide(F.col("s"), F.col("n")), 2).alias("avg_rating"),
     )
 
-
-def profile_maps(profile: DataFrame) -> DataFrame:
-    """One row per user event with ``tags`` and ``genres`` maps feature -> avg_rating."""
-
     def entries(kind: str) -> Column:
-        picked = F.collect_list(F.when(F.col("kind") == kind, F.struct("feature", "avg_rating")))
+        picked = F.collect_list(F.when(F.col("kind") == kind, F.struct(F.col("feature"), cell)))
         return F.map_from_entries(F.array_sort(picked))
 
-    return profile.groupBy(*EVENT, "ordinal").agg(
+    return cum.groupBy("userId", "slice", "movieId", "watch_time", "rating", "ordinal").agg(
         entries("tag").alias("tags"), entries("genre").alias("genres")
+    ).drop("slice")
+
+
+def profile_rows(maps: DataFrame) -> DataFrame:
+    """The long user profile, one row per user event and feature, from
+    ``user_profile_maps`` (a narrow explode)."""
+
+    def rows(kind: str) -> Column:
+        return F.transform(
+            F.map_entries(kind + "s"),
+            lambda e: F.struct(
+                F.lit(kind).alias("kind"),
+                e["key"].alias("feature"),
+                e["value"]["n"].alias("n"),
+                e["value"]["avg_rating"].alias("avg_rating"),
+            ),
+        )
+
+    return maps.select(*EVENT, "ordinal", F.explode(F.concat(rows("tag"), rows("genre"))).alias("r")).select(
+        *EVENT, "ordinal", "r.kind", "r.feature", "r.n", "r.avg_rating"
+    )
+
+
+def user_profile(
+    words: DataFrame,
+    vocab: Sequence[str],
+    genres: Sequence[str],
+    cfg: FeatureConfig = FeatureConfig(),
+    numbered: DataFrame | None = None,
+) -> DataFrame:
+    """Per user event and feature: how many of the user's events so far (this
+    one included) had the feature, and their mean rating rounded half-up to two
+    places (null before the first).  Keeps watch_time and rating so the rows can
+    be matched to the exact event later."""
+    return profile_rows(user_profile_maps(words, vocab, genres, cfg, numbered))
+
+
+def profile_maps(maps: DataFrame) -> DataFrame:
+    """One row per user event with ``tags`` and ``genres`` maps feature ->
+    avg_rating, from ``user_profile_maps`` (narrow)."""
+    return maps.select(
+        *EVENT,
+        "ordinal",
+        F.transform_values("tags", lambda _, v: v["avg_rating"]).alias("tags"),
+        F.transform_values("genres", lambda _, v: v["avg_rating"]).alias("genres"),
     )
 
 

@@ -146,6 +146,7 @@ def catalogue_scan(
     block: int,
     catalogue: Column,
     values: Callable[[Column], Mapping[str, Column]],
+    slice_col: str | None = None,
 ) -> DataFrame:
     """One row per input row and catalogue entry, with per-(key, entry) running
     sums over the key's rows in ``position`` order.
@@ -156,6 +157,9 @@ def catalogue_scan(
         dense profile; each element's fields become output columns.
     values: for a catalogue element, ``{name: value}`` non-null values whose
         running sums are returned under ``name``.
+    slice_col: if given, the slice index is kept under this name.  The output
+        is hash-partitioned by (key, slice), so grouping the rows of one input
+        row back together on keys that include both needs no shuffle.
 
     The output is the catalogue size times larger than the input, so it is
     never shuffled.  Rows are placed by (key, slice) into an explicit number of
@@ -196,7 +200,8 @@ def catalogue_scan(
     expanded = joined.select(*cols, _BUCKET, F.explode(cells(True)).alias("__c")).select(*cols, _BUCKET, "__c.*")
     w = Window.partitionBy(key, "__i", _BUCKET).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
     sums = {n: _add(F.col("__o")[f"__o_{n}"], F.sum(f"__v_{n}").over(w)) for n in names}
-    return expanded.withColumns(sums).select(*cols, "__e.*", *names)
+    kept = [F.col(_BUCKET).alias(slice_col)] if slice_col else []
+    return expanded.withColumns(sums).select(*cols, *kept, "__e.*", *names)
 
 
 def first_rows(

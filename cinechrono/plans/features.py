@@ -9,7 +9,9 @@ from a short lineage (a lost executor recomputes from the last written table):
 3. ``vocabulary``  cleaned words counted over enriched events and pruned;
 4. ``tag_words``   enriched events with their surviving vocabulary words;
 5. ``user_events``  distinct user events numbered in watch order;
-6. ``user_profile`` and ``movie_profile``  running figures per user and movie;
+6. ``user_profile_maps`` (one row per user event, feature maps), the long
+   ``user_profile`` derived from it, and ``movie_profile``: running figures
+   per user and movie;
 7. ``training``    each movie view joined to the previous viewer's profile,
                    partitioned by the vocabulary threshold.
 
@@ -143,13 +145,19 @@ class FeatureBuild:
         return self.store.write(P.numbered_user_events(self.tag_words, self.config), self._name("user_events"))
 
     @cached_property
-    def user_profile(self) -> DataFrame:
+    def user_profile_maps(self) -> DataFrame:
+        """The user profile, one row per user event with feature maps."""
         words = self.feature_words()
         genres = self.profile_genres
         if len(words) + len(genres) > self.config.max_dense_features:
             raise CatalogueTooLarge("too many features for a dense user profile")
-        prof = P.user_profile(self.tag_words, words, genres, self.config, numbered=self.user_events)
-        return self.store.write(prof, self._name("user_profile"))
+        maps = P.user_profile_maps(self.tag_words, words, genres, self.config, numbered=self.user_events)
+        return self.store.write(maps, self._name("user_profile_maps"))
+
+    @cached_property
+    def user_profile(self) -> DataFrame:
+        """The long user profile table, one row per user event and feature."""
+        return self.store.write(P.profile_rows(self.user_profile_maps), self._name("user_profile"))
 
     @cached_property
     def movie_cumulative(self) -> DataFrame:
@@ -166,7 +174,7 @@ class FeatureBuild:
 
     @cached_property
     def profile_maps(self) -> DataFrame:
-        return P.profile_maps(self.user_profile)
+        return P.profile_maps(self.user_profile_maps)
 
     def training_rows(self) -> DataFrame:
         """Movie views from the second on, with the previous viewer's profile at
