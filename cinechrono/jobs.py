@@ -53,6 +53,11 @@ def rating_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return C.rating_gaps(_ratings(spark, folder))
 
 
+def rating_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Per user, sessions of ratings no more than ``gap_seconds`` apart."""
+    return C.rating_sessions(_ratings(spark, folder), gap_seconds)
+
+
 def first_ratings(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return C.first_ratings(_ratings(spark, folder), n)
 

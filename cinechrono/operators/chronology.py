@@ -76,6 +76,46 @@ def rating_gaps(ratings: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> Dat
     )
 
 
+def rating_sessions(
+    ratings: DataFrame, gap_seconds: int = 1800, cfg: FeatureConfig = FeatureConfig()
+) -> DataFrame:
+    """A user's rating sessions: runs of consecutive ratings no more than
+    ``gap_seconds`` apart; a longer gap, or the user's first rating, starts the
+    next session.  Per session: number (1.. per user), first and last time,
+    ratings, whole seconds from first to last, and mean of the non-null
+    ratings.
+
+    Both passes (previous time, then the running count of starts) are ordered
+    scans split by day, so a heavy user never sits in one task; the sessions
+    are then aggregated with partial aggregation per (user, session).
+    """
+    lagged = rating_lag(ratings, cfg)
+    gap = floor_seconds(F.col("prev_time"), F.col("timestamp"))
+    starts = F.when(F.col("prev_time").isNull() | (gap > F.lit(gap_seconds)), 1).otherwise(0).cast("bigint")
+    numbered = ordered_scan(
+        lagged.withColumn("starts", starts),
+        ["userId"],
+        user_order(),
+        time_bucket(F.col("timestamp"), cfg.bucket_seconds),
+        sums={"session": F.col("starts")},
+    )
+    per_session = numbered.groupBy("userId", "session").agg(
+        F.min("timestamp").alias("start_time"),
+        F.max("timestamp").alias("end_time"),
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.avg("rating").alias("mean_rating"),
+    )
+    return per_session.select(
+        "userId",
+        F.col("session").cast("int").alias("session"),
+        "start_time",
+        "end_time",
+        F.col("n_ratings").cast("bigint").alias("n_ratings"),
+        floor_seconds(F.col("start_time"), F.col("end_time")).alias("duration_seconds"),
+        "mean_rating",
+    )
+
+
 def rating_chronology(ratings: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     h = rating_history(ratings, cfg)
     return h.select(
@@ -291,6 +331,24 @@ SELECT userId, movieId, timestamp, prev_time, timestamp - prev_time AS gap,
 FROM l WHERE prev_time IS NOT NULL
 """
 
+def rating_sessions_sql(gap_seconds: int = 1800) -> str:
+    return f"""
+{_DISTINCT_RATINGS},
+l AS (SELECT *, lag(timestamp) OVER ({_USER_ORDER}) AS prev_time FROM r),
+f AS (SELECT *, CASE WHEN prev_time IS NULL
+                       OR floor((epoch_us(timestamp) - epoch_us(prev_time)) / 1000000.0) > {int(gap_seconds)}
+                     THEN 1 ELSE 0 END AS starts FROM l),
+s AS (SELECT *, sum(starts) OVER ({_USER_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+SELECT userId, CAST(session AS INTEGER) AS session, min(timestamp) AS start_time, max(timestamp) AS end_time,
+       count(*) AS n_ratings,
+       CAST(floor((epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1000000.0) AS BIGINT) AS duration_seconds,
+       avg(rating) AS mean_rating
+FROM s GROUP BY userId, session
+"""
+
+
+RATING_SESSIONS_SQL = rating_sessions_sql()
+
 RATING_CHRONOLOGY_SQL = f"""
 {_DISTINCT_RATINGS},
 l AS (SELECT *, lag(timestamp) OVER ({_USER_ORDER}) AS prev_time,

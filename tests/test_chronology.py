@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, duck
 CASES = {
     "rating_lag": C.RATING_LAG_SQL,
     "rating_gaps": C.RATING_GAPS_SQL,
+    "rating_sessions": C.RATING_SESSIONS_SQL,
     "rating_chronology": C.RATING_CHRONOLOGY_SQL,
     "first_ratings": C.FIRST_RATINGS_SQL,
     "user_activity": C.USER_ACTIVITY_SQL,

@@ -151,6 +151,25 @@ def test_catalogue_scan_matches_plain_window_for_any_block(spark, block):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
+def test_sessions_split_on_gaps_over_the_threshold(spark):
+    base = T(2001, 3, 4, 23, 50)
+    rows = [
+        (1, 10, 4.0, base),
+        (1, 11, None, base + dt.timedelta(seconds=60)),  # null rating: counted, not averaged
+        (1, 12, 2.0, base + dt.timedelta(seconds=60 + 600)),  # exactly at the gap: same session
+        (1, 12, 2.0, base + dt.timedelta(seconds=60 + 600)),  # exact repeat: one event
+        (1, 13, 5.0, base + dt.timedelta(seconds=60 + 600 + 601)),  # one second over: new session
+        (2, 10, 3.0, base),
+    ]
+    df = spark.createDataFrame(rows, RATINGS)
+    got = {(r["userId"], r["session"]): r for r in C.rating_sessions(df, gap_seconds=600).collect()}
+    assert sorted(got) == [(1, 1), (1, 2), (2, 1)]
+    first = got[(1, 1)]
+    assert first["n_ratings"] == 3 and first["duration_seconds"] == 660 and first["mean_rating"] == 3.0
+    assert got[(1, 2)]["n_ratings"] == 1 and got[(1, 2)]["duration_seconds"] == 0
+    assert got[(2, 1)]["mean_rating"] == 3.0
+
+
 def test_metrics_with_ties(spark):
     # one of each: true positive, false positive, true negative, false negative
     rows = [("score", 1.0, 0.9, 1.0), ("score", 0.0, 0.9, 1.0), ("score", 0.0, 0.2, 0.0), ("score", 1.0, 0.2, 0.0)]
