@@ -197,12 +197,19 @@ def split_genres(spark: SparkSession, folder: str) -> DataFrame:
     return W.split_genres(read_table(spark, folder, "movies"))
 
 
+def _rated_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts over rated tag events, from the tag/rating join alone (the
+    full enrichment adds columns, not rows)."""
+    rows = E.rated_tag_rows(read_table(spark, folder, "tags"), _ratings(spark, folder))
+    return W.count_words(rows.select(_rules(spark, folder).tokens(F.col("tag")).alias("tokens")))
+
+
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return _build(spark, folder).word_counts.select("word", "n", "length")
+    return _rated_word_counts(spark, folder).select("word", "n", "length")
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    return W.top_words(_build(spark, folder).word_counts, k)
+    return W.top_words(_rated_word_counts(spark, folder), k)
 
 
 def vocabulary(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
@@ -584,7 +591,7 @@ def explain_rows(spark: SparkSession, folder: str, n_rows: int = 10, seed: int =
 def approx_top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     from cinechrono.operators.approx import frequent_words
 
-    return frequent_words(_build(spark, folder).word_counts, k)
+    return frequent_words(_rated_word_counts(spark, folder), k)
 
 
 def approx_distinct_users_per_year(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,8 +18,15 @@ from cinechrono.operators.relevance import attach_relevance
 from cinechrono.operators.scan import ordered_scan
 
 
+def _by_pair(df: DataFrame) -> DataFrame:
+    """Rows placed by (user, movie).  De-duplication and grouping on keys that
+    include the pair, and the joins and windows on the pair that follow, then
+    need no further shuffle."""
+    return df.repartition("userId", "movieId")
+
+
 def distinct_tag_events(tags: DataFrame) -> DataFrame:
-    return tags.dropDuplicates().withColumnRenamed("timestamp", "tag_time")
+    return _by_pair(tags).dropDuplicates().withColumnRenamed("timestamp", "tag_time")
 
 
 def catalogue(movies: DataFrame) -> DataFrame:
@@ -31,7 +38,7 @@ def catalogue(movies: DataFrame) -> DataFrame:
 def tag_rating_join(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct tag rows x distinct rated rows of the same (user, movie)."""
     rated = (
-        ratings.filter(F.col("rating").isNotNull())
+        _by_pair(ratings.filter(F.col("rating").isNotNull()))
         .dropDuplicates()
         .withColumnRenamed("timestamp", "rating_time")
     )
@@ -40,6 +47,17 @@ def tag_rating_join(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def rated_tag_rows(tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The rows of ``enrich_tags`` without the columns its further joins add:
+    distinct tag rows times the distinct non-null rating values of the same
+    (user, movie).  Relevance and catalogue joins never add or drop rows, so
+    jobs that only count words need nothing else."""
+    rated = _by_pair(ratings.filter(F.col("rating").isNotNull()).select("userId", "movieId", "rating")).distinct()
+    return distinct_tag_events(tags).join(rated, ["userId", "movieId"], "inner").select(
+        "userId", "movieId", "tag", "tag_time", "rating"
+    )
+
+
 def tag_movie_join(tags: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return (
         tag_rating_join(tags, ratings)
@@ -106,7 +124,7 @@ def enrich_tags(
     partitioning; relevance and catalogue are then attached by movie.
     """
     rated = (
-        ratings.filter(F.col("rating").isNotNull())
+        _by_pair(ratings.filter(F.col("rating").isNotNull()))
         .groupBy("userId", "movieId", "rating")
         .agg(F.min("timestamp").alias("rating_time"))
     )
