@@ -214,19 +214,20 @@ def yearly_histogram(ratings: DataFrame, bins: int = 5) -> DataFrame:
 
     Each distinct rating contributes its user's span to the rating's year.  The
     rows are first reduced to counts per (user, year) and per (year, span), so
-    the histogram itself works on a table of years x distinct spans.  Bin edges
+    the histogram itself works on a table of years x distinct spans; a user's
+    span comes from its per-year first and last times, with no join.  Bin edges
     are ``lo + i * (hi - lo) / bins``; the last bin is closed; a year whose
     spans are all equal uses ``lo - 0.5 .. lo + 0.5``.
     """
     rows = distinct_ratings(ratings)
     per_user_year = rows.groupBy("userId", F.year("timestamp").alias("year")).agg(
-        F.count(F.lit(1)).alias("k")
-    )
-    spans = rows.groupBy("userId").agg(
-        floor_days(F.min("timestamp"), F.max("timestamp")).alias("span_days")
+        F.count(F.lit(1)).alias("k"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
     )
+    # a user has at most one row per calendar year here, so this window is small
+    per_user = Window.partitionBy("userId")
+    span = floor_days(F.min("first").over(per_user), F.max("last").over(per_user))
     values = (
-        per_user_year.join(spans, "userId")
+        per_user_year.select("year", "k", span.alias("span_days"))
         .groupBy("year", "span_days")
         .agg(F.sum("k").alias("k"))
     )
