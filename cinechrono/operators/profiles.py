@@ -241,9 +241,13 @@ def user_profile_maps(
         picked = F.collect_list(F.when(F.col("kind") == kind, F.struct(F.col("feature"), cell)))
         return F.map_from_entries(F.array_sort(picked))
 
-    return cum.groupBy("userId", "slice", "movieId", "watch_time", "rating", "ordinal").agg(
-        entries("tag").alias("tags"), entries("genre").alias("genres")
-    ).drop("slice")
+    # (user, ordinal) identifies the event; its other columns are constant there
+    folded = cum.groupBy("userId", "slice", "ordinal").agg(
+        *[F.any_value(c).alias(c) for c in ("movieId", "watch_time", "rating")],
+        entries("tag").alias("tags"),
+        entries("genre").alias("genres"),
+    )
+    return folded.select(*EVENT, "ordinal", "tags", "genres")
 
 
 def profile_rows(maps: DataFrame) -> DataFrame:
