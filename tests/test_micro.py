@@ -184,3 +184,25 @@ def test_metrics_with_ties(spark):
 def test_never_met_feature_is_null_not_error(spark):
     df = spark.createDataFrame([(0.0, 0)], "s double, n long")
     assert df.select(F.round(F.try_divide("s", "n"), 2).alias("x")).collect()[0]["x"] is None
+
+
+def test_permutation_importance_finds_the_deciding_feature(spark):
+    # the label is decided by the first value alone; the second is noise
+    def rows(lo, hi):
+        out = []
+        for i in range(lo, hi):
+            signal, noise = (i * 37 % 100) / 100.0, (i * 53 % 97) / 97.0
+            out.append((i, 1, [signal, noise], [0.0, 0.0], 1 if signal > 0.5 else 0, i % 5 == 0))
+        return out
+
+    schema = "movieId bigint, userId bigint, vals array<double>, miss array<double>, high_rating int, is_valid boolean"
+    train = model.assemble(spark.createDataFrame(rows(0, 400), schema))
+    test = model.assemble(spark.createDataFrame(rows(400, 600), schema))
+    fitted = model.fit(train, model.TreeSettings(max_depth=2, max_iter=10, subsampling_rate=1.0))
+    got = {
+        r["feature"]: r
+        for r in model.permutation_importance(fitted, test, ["signal", "noise"], rows_per_bucket=50).collect()
+    }
+    assert got["signal"]["base_accuracy"] > 0.95
+    assert got["signal"]["importance"] > 0.2
+    assert abs(got["noise"]["importance"]) < 0.05
