@@ -305,12 +305,13 @@ def movie_views(words: DataFrame) -> DataFrame:
 def movie_cumulative(words: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Per movie, views in watch order with running sum and mean of ratings and
     the previous view's user, time, rating and running mean."""
-    views = words.select("movieId", "userId", "watch_time", "rating").distinct()
+    views = words.select("movieId", "userId", "watch_time", "rating")
     scanned = ordered_scan(
         views,
         ["movieId"],
         movie_view_order(),
         _day(cfg),
+        dedup=True,
         number="ordinal",
         sums={"cum_rating": F.col("rating")},
         prev_sums={"prev_cum_rating": "cum_rating"},
