@@ -67,8 +67,8 @@ def user_views(words: DataFrame) -> DataFrame:
 
 
 def user_ordinal(words: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    views = words.select(*VIEW).distinct()
-    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], _day(cfg), number="ordinal")
+    views = words.select(*VIEW)
+    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], _day(cfg), dedup=True, number="ordinal")
     return numbered.select(*VIEW, "ordinal")
 
 
