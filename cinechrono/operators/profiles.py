@@ -160,10 +160,11 @@ def relevance_pivot_filled(words: DataFrame, vocab: Sequence[str]) -> DataFrame:
     )
 
 
-def user_events(words: DataFrame) -> DataFrame:
+def user_events(words: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Distinct (user, movie, watch time, rating) events with their words (any
-    of the event's rows) and genres (the movie's list; none without a title)."""
-    return words.groupBy(*EVENT).agg(
+    of the event's rows) and genres (the movie's list; none without a title).
+    ``extra_keys`` are columns determined by the event, kept as grouping keys."""
+    return words.groupBy(*EVENT, *extra_keys).agg(
         F.array_distinct(F.flatten(F.collect_list("words"))).alias("event_words"),
         F.max("title").alias("title"),
         F.max("genres_list").alias("genres_list"),
@@ -188,8 +189,16 @@ def catalogue_genres(words: DataFrame) -> DataFrame:
 
 def numbered_user_events(words: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """``user_events`` numbered 1..n per user in watch order (ties: movie id as
-    text, then rating)."""
-    return ordered_scan(user_events(words), ["userId"], user_view_order(), _day(cfg), number="ordinal")
+    text, then rating).
+
+    The rows are placed by (user, day of watch time) before the events are
+    aggregated, with the day as a grouping key; the scan places by the same
+    (user, day), so Spark drops its repartition and the rows are shuffled once.
+    """
+    placed = words.withColumn("__day", _day(cfg)).repartition("userId", "__day")
+    events = user_events(placed, ["__day"])
+    numbered = ordered_scan(events, ["userId"], user_view_order(), F.col("__day"), number="ordinal")
+    return numbered.drop("__day")
 
 
 def user_profile_maps(
