@@ -58,12 +58,21 @@ def _grid(df: DataFrame, catalogue: Sequence[str], name: str) -> DataFrame:
 # ---------------------------------------------------------------- user side
 
 
-def user_views(words: DataFrame) -> DataFrame:
+def _by_user_day(words: DataFrame, cfg: FeatureConfig) -> DataFrame:
+    """Rows placed by (user, day of watch time), the day kept as ``__day``.
+    Aggregations that keep ``__day`` among their keys, and an ordered scan
+    over days of the same user, then reuse this one shuffle."""
+    return words.withColumn("__day", _day(cfg)).repartition("userId", "__day")
+
+
+def user_views(words: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Distinct (user, movie, watch time) views with the view's word map
-    (word -> mean rating of the view's rows holding it)."""
-    exploded = words.select(*VIEW, "rating", F.explode("words").alias("word"))
-    per_word = exploded.groupBy(*VIEW, "word").agg(F.avg("rating").alias("r"))
-    return per_word.groupBy(*VIEW).agg(F.map_from_entries(F.collect_list(F.struct("word", "r"))).alias("word_rating"))
+    (word -> mean rating of the view's rows holding it).  ``extra_keys`` are
+    columns determined by the view, kept as grouping keys."""
+    keys = [*VIEW, *extra_keys]
+    exploded = words.select(*keys, "rating", F.explode("words").alias("word"))
+    per_word = exploded.groupBy(*keys, "word").agg(F.avg("rating").alias("r"))
+    return per_word.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("word", "r"))).alias("word_rating"))
 
 
 def user_ordinal(words: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -89,8 +98,8 @@ def _catalogue(values: Sequence[str], name: str) -> Column:
 
 
 def user_tag_cumulative(words: DataFrame, vocab: Sequence[str], cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    views = user_views(words)
-    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], _day(cfg), number="ordinal")
+    views = user_views(_by_user_day(words, cfg), ["__day"])
+    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], F.col("__day"), number="ordinal")
 
     def values(e: Column) -> dict[str, Column]:
         r = F.col("word_rating")[e["word"]]
@@ -106,10 +115,10 @@ def user_tag_cumulative(words: DataFrame, vocab: Sequence[str], cfg: FeatureConf
     return cum.select("userId", "movieId", "ordinal", "word", "cum_used", "cum_rating")
 
 
-def genre_views(words: DataFrame) -> DataFrame:
+def genre_views(words: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Views of titled movies with a non-empty genre list, with the mean rating."""
     kept = words.filter(F.col("title").isNotNull() & (F.size("genres_list") > 0))
-    return kept.groupBy(*VIEW, "title").agg(
+    return kept.groupBy(*VIEW, "title", *extra_keys).agg(
         F.avg("rating").alias("view_rating"), F.max("genres_list").alias("genres_list")
     )
 
@@ -127,8 +136,8 @@ def user_genre_pivot(words: DataFrame, genres: Sequence[str]) -> DataFrame:
 
 
 def user_genre_cumulative(words: DataFrame, genres: Sequence[str], cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    views = genre_views(words)
-    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], _day(cfg), number="ordinal")
+    views = genre_views(_by_user_day(words, cfg), ["__day"])
+    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], F.col("__day"), number="ordinal")
 
     def values(e: Column) -> dict[str, Column]:
         has = F.array_contains(F.col("genres_list"), e["genre"])
@@ -195,8 +204,7 @@ def numbered_user_events(words: DataFrame, cfg: FeatureConfig = FeatureConfig())
     aggregated, with the day as a grouping key; the scan places by the same
     (user, day), so Spark drops its repartition and the rows are shuffled once.
     """
-    placed = words.withColumn("__day", _day(cfg)).repartition("userId", "__day")
-    events = user_events(placed, ["__day"])
+    events = user_events(_by_user_day(words, cfg), ["__day"])
     numbered = ordered_scan(events, ["userId"], user_view_order(), F.col("__day"), number="ordinal")
     return numbered.drop("__day")
 
