@@ -184,6 +184,7 @@ def catalogue_scan(
 
         return F.transform(catalogue, cell)
 
+    # the value names only; the expressions built on this placeholder are never evaluated
     names = list(values(F.col("__probe")).keys())
     grid = bucketed.select(key, _BUCKET, F.explode(cells(False)).alias("__c")).select(key, _BUCKET, "__c.*")
     per_slice = grid.groupBy(key, _BUCKET, "__i").agg(*[F.sum(f"__v_{n}").alias(f"__b_{n}") for n in names])
