@@ -45,3 +45,45 @@ def test_training_rows(spark, sf001, con):
     df = jobs.training_table(spark, sf001, min_word_freq=THRESHOLD)
     cols = ["movieId", "userId", "watch_time", "ordinal", "prev_userId", "prev_watch_time", "prev_avg_rating", "high_rating"]
     assert_same_rows(df, con, P.training_rows_sql(THRESHOLD), cols)
+
+
+def test_training_maps_are_the_previous_viewers_profile(spark, sf001):
+    """Each training row's user maps equal the long user profile of the
+    previous viewer at that movie, feature by feature, nulls included, and are
+    dense over the vocabulary and genre features."""
+    from pyspark.sql import functions as F
+
+    from cinechrono.config import FeatureConfig
+    from cinechrono.plans.features import FeatureBuild
+
+    b = FeatureBuild.from_folder(spark, sf001, FeatureConfig(min_word_freq=THRESHOLD))
+    training = b.training
+    assert training.count() > 0
+    sizes = training.select(F.size("prev_user_tags").alias("t"), F.size("prev_user_genres").alias("g")).distinct()
+    assert sizes.collect() == [(len(b.feature_words()), len(b.profile_genres))]
+
+    long = b.user_profile
+    # events of pairs rated with one value only, so (user, movie, time) names one event
+    single = long.groupBy("userId", "movieId", "watch_time").agg(F.count_distinct("rating").alias("k")).filter("k = 1")
+    profile = long.join(single, ["userId", "movieId", "watch_time"]).select(
+        F.col("userId").alias("prev_userId"),
+        "movieId",
+        F.col("watch_time").alias("prev_watch_time"),
+        "kind",
+        "feature",
+        "avg_rating",
+    )
+    entries = training.select(
+        "movieId",
+        "prev_userId",
+        "prev_watch_time",
+        F.explode(
+            F.concat(
+                F.transform(F.map_entries("prev_user_tags"), lambda e: F.struct(F.lit("tag").alias("kind"), e["key"].alias("feature"), e["value"].alias("v"))),
+                F.transform(F.map_entries("prev_user_genres"), lambda e: F.struct(F.lit("genre").alias("kind"), e["key"].alias("feature"), e["value"].alias("v"))),
+            )
+        ).alias("x"),
+    ).select("movieId", "prev_userId", "prev_watch_time", "x.*")
+    matched = entries.join(profile, ["movieId", "prev_userId", "prev_watch_time", "kind", "feature"], "inner")
+    assert matched.count() > 0
+    assert matched.filter(~F.col("v").eqNullSafe(F.col("avg_rating"))).count() == 0
