@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from cinechrono.config import FeatureConfig
 from cinechrono.functions.text import split_pipe_list
-from cinechrono.functions.timeops import time_bucket
 from cinechrono.operators.relevance import attach_relevance
-from cinechrono.operators.scan import ordered_scan
+from cinechrono.operators.scan import global_numbering
 
 
 def _by_pair(df: DataFrame) -> DataFrame:
@@ -87,12 +86,13 @@ def watch_time(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def tags_ordered(tags: DataFrame, ratings: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+def tags_ordered(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     """Rated tag events numbered in display order: time ascending, then user and
     movie descending, then tag (nulls first) and rating.
 
-    The global numbering is a two-level scan over days of tag time, so no
-    single task has to sort the whole table.
+    The numbering sorts ranges of the order in parallel (see
+    ``operators.scan.global_numbering``), so no single task sorts the whole
+    table, and a day holding many events is split between tasks.
     """
     rows = tag_rating_join(tags, ratings).select("userId", "movieId", "tag", "tag_time", "rating")
     order = [
@@ -102,12 +102,8 @@ def tags_ordered(tags: DataFrame, ratings: DataFrame, cfg: FeatureConfig = Featu
         F.col("tag").asc_nulls_first(),
         F.col("rating").asc(),
     ]
-    numbered = ordered_scan(
-        rows, [], order, time_bucket(F.col("tag_time"), cfg.bucket_seconds), number="position"
-    )
-    return numbered.select(
-        F.col("position").cast("bigint").alias("position"), "userId", "movieId", "tag", "tag_time", "rating"
-    )
+    numbered = global_numbering(rows, order, "position")
+    return numbered.select("position", "userId", "movieId", "tag", "tag_time", "rating")
 
 
 def enrich_tags(

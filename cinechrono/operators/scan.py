@@ -23,11 +23,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from cinechrono.functions.timeops import floor_div
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinechrono.functions.timeops import floor_div
+
 _BUCKET = "__bkt"
 
 
@@ -205,6 +205,30 @@ def catalogue_scan(
     return expanded.withColumns(sums).select(*cols, *kept, "__e.*", *names)
 
 
+def global_numbering(df: DataFrame, order: Sequence[Column], number: str) -> DataFrame:
+    """Rows numbered 1..n in ``order`` over the whole table (order total on the rows).
+
+    Rows are range-partitioned on the whole order, with bounds sampled from
+    the data, so a time slice that holds a large share of the rows is split
+    between tasks; each range is sorted in place.  A row's position in its
+    range and the range's index come from ``monotonically_increasing_id``
+    (index in the upper bits, position in the lower 33), and each range is
+    offset by the row counts of the ranges before it.  The offsets table has
+    one row per range, a bound known in advance, so it is broadcast.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ided = ranged.withColumn("__m", F.monotonically_increasing_id()).withColumns(
+        {"__p": F.shiftright(F.col("__m"), 33), "__l": F.col("__m").bitwiseAND(F.lit((1 << 33) - 1))}
+    )
+    counts = ided.groupBy("__p").agg(F.count(F.lit(1)).alias("__k"))
+    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__p", F.coalesce(F.sum("__k").over(before), F.lit(0)).alias("__o"))
+    out = ided.join(F.broadcast(offsets), "__p", "inner")
+    out = out.withColumn(number, (F.col("__o") + F.col("__l") + 1).cast("bigint"))
+    return out.drop("__m", "__p", "__l", "__o")
+
+
 def first_rows(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, number: str
 ) -> DataFrame:

@@ -170,6 +170,20 @@ def test_sessions_split_on_gaps_over_the_threshold(spark):
     assert got[(2, 1)]["mean_rating"] == 3.0
 
 
+def test_global_numbering_matches_one_sorted_window(spark):
+    from pyspark.sql import Window
+
+    # most rows share one instant, told apart by the descending tie-breaks
+    hot = [(T(2001, 1, 1), u, m) for u in range(40) for m in range(5)]
+    rest = [(T(2000 + i % 5, 1 + i % 12, 1 + i % 28), 100 + i, i % 7) for i in range(60)]
+    df = spark.createDataFrame(hot + rest, "t timestamp_ntz, u bigint, m bigint")
+    order = [F.col("t").asc(), F.col("u").desc(), F.col("m").desc()]
+    got = scan.global_numbering(df, order, "position")
+    want = df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    assert scan.global_numbering(df.limit(0), order, "position").count() == 0
+
+
 def test_metrics_with_ties(spark):
     # one of each: true positive, false positive, true negative, false negative
     rows = [("score", 1.0, 0.9, 1.0), ("score", 0.0, 0.9, 1.0), ("score", 0.0, 0.2, 0.0), ("score", 1.0, 0.2, 0.0)]
