@@ -32,8 +32,8 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 def rating_history(ratings: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """Each distinct rating with the user's previous time and whole-history figures.
 
-    Adds prev_time, first_time, last_time and n_ratings.  Repeats are removed in
-    the same shuffle that groups the user's history.
+    Adds prev_time, first_time, last_time and n_ratings.  Repeats are removed
+    first, with partial aggregation before their shuffle.
     """
     return ordered_scan(
         ratings,

@@ -58,21 +58,14 @@ def _grid(df: DataFrame, catalogue: Sequence[str], name: str) -> DataFrame:
 # ---------------------------------------------------------------- user side
 
 
-def _by_user_day(words: DataFrame, cfg: FeatureConfig) -> DataFrame:
-    """Rows placed by (user, day of watch time), the day kept as ``__day``.
-    Aggregations that keep ``__day`` among their keys, and an ordered scan
-    over days of the same user, then reuse this one shuffle."""
-    return words.withColumn("__day", _day(cfg)).repartition("userId", "__day")
-
-
-def user_views(words: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def user_views(words: DataFrame) -> DataFrame:
     """Distinct (user, movie, watch time) views with the view's word map
-    (word -> mean rating of the view's rows holding it).  ``extra_keys`` are
-    columns determined by the view, kept as grouping keys."""
-    keys = [*VIEW, *extra_keys]
-    exploded = words.select(*keys, "rating", F.explode("words").alias("word"))
-    per_word = exploded.groupBy(*keys, "word").agg(F.avg("rating").alias("r"))
-    return per_word.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("word", "r"))).alias("word_rating"))
+    (word -> mean rating of the view's rows holding it).  Both aggregations
+    are partial before their shuffle, so a view with very many tag rows sends
+    one partial row per word and input partition."""
+    exploded = words.select(*VIEW, "rating", F.explode("words").alias("word"))
+    per_word = exploded.groupBy(*VIEW, "word").agg(F.avg("rating").alias("r"))
+    return per_word.groupBy(*VIEW).agg(F.map_from_entries(F.collect_list(F.struct("word", "r"))).alias("word_rating"))
 
 
 def user_ordinal(words: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -98,8 +91,8 @@ def _catalogue(values: Sequence[str], name: str) -> Column:
 
 
 def user_tag_cumulative(words: DataFrame, vocab: Sequence[str], cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    views = user_views(_by_user_day(words, cfg), ["__day"])
-    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], F.col("__day"), number="ordinal")
+    views = user_views(words)
+    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], _day(cfg), number="ordinal")
 
     def values(e: Column) -> dict[str, Column]:
         r = F.col("word_rating")[e["word"]]
@@ -115,10 +108,10 @@ def user_tag_cumulative(words: DataFrame, vocab: Sequence[str], cfg: FeatureConf
     return cum.select("userId", "movieId", "ordinal", "word", "cum_used", "cum_rating")
 
 
-def genre_views(words: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def genre_views(words: DataFrame) -> DataFrame:
     """Views of titled movies with a non-empty genre list, with the mean rating."""
     kept = words.filter(F.col("title").isNotNull() & (F.size("genres_list") > 0))
-    return kept.groupBy(*VIEW, "title", *extra_keys).agg(
+    return kept.groupBy(*VIEW, "title").agg(
         F.avg("rating").alias("view_rating"), F.max("genres_list").alias("genres_list")
     )
 
@@ -136,8 +129,8 @@ def user_genre_pivot(words: DataFrame, genres: Sequence[str]) -> DataFrame:
 
 
 def user_genre_cumulative(words: DataFrame, genres: Sequence[str], cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    views = genre_views(_by_user_day(words, cfg), ["__day"])
-    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], F.col("__day"), number="ordinal")
+    views = genre_views(words)
+    numbered = ordered_scan(views, ["userId"], user_view_order()[:2], _day(cfg), number="ordinal")
 
     def values(e: Column) -> dict[str, Column]:
         has = F.array_contains(F.col("genres_list"), e["genre"])
@@ -169,12 +162,13 @@ def relevance_pivot_filled(words: DataFrame, vocab: Sequence[str]) -> DataFrame:
     )
 
 
-def user_events(words: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def user_events(words: DataFrame) -> DataFrame:
     """Distinct (user, movie, watch time, rating) events with their words (any
     of the event's rows) and genres (the movie's list; none without a title).
-    ``extra_keys`` are columns determined by the event, kept as grouping keys."""
-    return words.groupBy(*EVENT, *extra_keys).agg(
-        F.array_distinct(F.flatten(F.collect_list("words"))).alias("event_words"),
+    The word lists are gathered as a set, so partial aggregation before the
+    shuffle collapses an event's repeated lists."""
+    return words.groupBy(*EVENT).agg(
+        F.array_distinct(F.flatten(F.collect_set("words"))).alias("event_words"),
         F.max("title").alias("title"),
         F.max("genres_list").alias("genres_list"),
     ).withColumn(
@@ -198,15 +192,8 @@ def catalogue_genres(words: DataFrame) -> DataFrame:
 
 def numbered_user_events(words: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
     """``user_events`` numbered 1..n per user in watch order (ties: movie id as
-    text, then rating).
-
-    The rows are placed by (user, day of watch time) before the events are
-    aggregated, with the day as a grouping key; the scan places by the same
-    (user, day), so Spark drops its repartition and the rows are shuffled once.
-    """
-    events = user_events(_by_user_day(words, cfg), ["__day"])
-    numbered = ordered_scan(events, ["userId"], user_view_order(), F.col("__day"), number="ordinal")
-    return numbered.drop("__day")
+    text, then rating)."""
+    return ordered_scan(user_events(words), ["userId"], user_view_order(), _day(cfg), number="ordinal")
 
 
 def user_profile_maps(

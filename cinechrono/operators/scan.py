@@ -62,7 +62,7 @@ def ordered_scan(
     prev_sums: ``{name: sum name}`` that running sum at the previous row.
     lags: ``{name: value}`` value at the previous row (null on the first row).
     totals: ``{name: (fn, value)}`` whole-key aggregates, fn in count/sum/min/max.
-    dedup: drop exact repeated rows first, sharing the same shuffle.
+    dedup: drop exact repeated rows first.
 
     The per-slice summary (row count, slice sums, last row) is an aggregate of
     the input itself, computed with partial aggregation before its shuffle,
@@ -76,10 +76,13 @@ def ordered_scan(
     part = [*keys, _BUCKET]
 
     bucketed = df.withColumn(_BUCKET, bucket)
-    d = bucketed.repartition(*[F.col(c) for c in part])
     if dedup:
-        d = d.dropDuplicates()
-    src = d if dedup else bucketed
+        # de-duplicated before placement: partial aggregation collapses copies
+        # inside each input partition, so a large group of copies never
+        # reaches one task whole
+        bucketed = bucketed.dropDuplicates()
+    d = bucketed.repartition(*[F.col(c) for c in part])
+    src = bucketed
     sources = {f"__sv_{n}": c for n, c in sums.items()}
     sources.update({f"__lv_{n}": c for n, c in lags.items()})
     sources.update({f"__tv_{n}": c for n, (_, c) in totals.items()})
