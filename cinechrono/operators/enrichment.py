@@ -17,15 +17,11 @@ from cinechrono.operators.relevance import attach_relevance
 from cinechrono.operators.scan import global_numbering
 
 
-def _by_pair(df: DataFrame) -> DataFrame:
-    """Rows placed by (user, movie).  De-duplication and grouping on keys that
-    include the pair, and the joins and windows on the pair that follow, then
-    need no further shuffle."""
-    return df.repartition("userId", "movieId")
-
-
 def distinct_tag_events(tags: DataFrame) -> DataFrame:
-    return _by_pair(tags).dropDuplicates().withColumnRenamed("timestamp", "tag_time")
+    """Distinct tag rows.  De-duplication runs before any placement by pair:
+    partial aggregation collapses copies inside each input partition, so a
+    large group of copies never reaches one task whole."""
+    return tags.dropDuplicates().withColumnRenamed("timestamp", "tag_time")
 
 
 def catalogue(movies: DataFrame) -> DataFrame:
@@ -37,7 +33,7 @@ def catalogue(movies: DataFrame) -> DataFrame:
 def tag_rating_join(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct tag rows x distinct rated rows of the same (user, movie)."""
     rated = (
-        _by_pair(ratings.filter(F.col("rating").isNotNull()))
+        ratings.filter(F.col("rating").isNotNull())
         .dropDuplicates()
         .withColumnRenamed("timestamp", "rating_time")
     )
@@ -51,7 +47,7 @@ def rated_tag_rows(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     distinct tag rows times the distinct non-null rating values of the same
     (user, movie).  Relevance and catalogue joins never add or drop rows, so
     jobs that only count words need nothing else."""
-    rated = _by_pair(ratings.filter(F.col("rating").isNotNull()).select("userId", "movieId", "rating")).distinct()
+    rated = ratings.filter(F.col("rating").isNotNull()).select("userId", "movieId", "rating").distinct()
     return distinct_tag_events(tags).join(rated, ["userId", "movieId"], "inner").select(
         "userId", "movieId", "tag", "tag_time", "rating"
     )
@@ -120,7 +116,7 @@ def enrich_tags(
     partitioning; relevance and catalogue are then attached by movie.
     """
     rated = (
-        _by_pair(ratings.filter(F.col("rating").isNotNull()))
+        ratings.filter(F.col("rating").isNotNull())
         .groupBy("userId", "movieId", "rating")
         .agg(F.min("timestamp").alias("rating_time"))
     )
