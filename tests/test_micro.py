@@ -220,3 +220,30 @@ def test_permutation_importance_finds_the_deciding_feature(spark):
     assert got["signal"]["base_accuracy"] > 0.95
     assert got["signal"]["importance"] > 0.2
     assert abs(got["noise"]["importance"]) < 0.05
+
+
+@pytest.mark.parametrize("partitions", ["1", "3", "37"])
+def test_scans_do_not_depend_on_the_partition_count(spark, partitions):
+    from pyspark.sql import Window
+
+    rows = [(T(2001, 1, 1), u, u % 4) for u in range(200)] + [(T(2000, 1 + i % 12, 1), 500 + i, i % 3) for i in range(50)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, u bigint, m bigint").repartition(5)
+    order = [F.col("t").asc(), F.col("u").desc()]
+    want = sorted(df.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint")).collect())
+    items = spark.createDataFrame(
+        [(k, i, ["x"] if i % 2 else [], 1.0) for k in (1, 2) for i in range(1, 40)],
+        "k bigint, pos int, items array<string>, v double",
+    )
+    catalogue = F.array(F.struct(F.lit("x").alias("name")), F.struct(F.lit("y").alias("name")))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = sorted(scan.global_numbering(df, order, "position").select(*df.columns, "position").collect())
+        cells = scan.catalogue_scan(
+            items, "k", "pos", 5, catalogue, lambda e: {"n": F.array_contains("items", e["name"]).cast("bigint")}
+        )
+        last = {(r["k"], r["name"]): r["n"] for r in cells.filter(F.col("pos") == 39).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == want
+    assert last == {(1, "x"): 20, (2, "x"): 20, (1, "y"): 0, (2, "y"): 0}
