@@ -218,12 +218,18 @@ def global_numbering(df: DataFrame, order: Sequence[Column], number: str) -> Dat
     (index in the upper bits, position in the lower 33), and each range is
     offset by the row counts of the ranges before it.  The offsets table has
     one row per range, a bound known in advance, so it is broadcast.
+
+    Range bounds are sampled from the input, whose row order after a shuffle
+    is not fixed, so two evaluations could draw different ranges.  The ranged
+    rows are therefore checkpointed once (to the session's checkpoint folder)
+    and both the counts and the positions are read from that copy.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     ided = ranged.withColumn("__m", F.monotonically_increasing_id()).withColumns(
         {"__p": F.shiftright(F.col("__m"), 33), "__l": F.col("__m").bitwiseAND(F.lit((1 << 33) - 1))}
     )
+    ided = ided.checkpoint(eager=True)
     counts = ided.groupBy("__p").agg(F.count(F.lit(1)).alias("__k"))
     before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__p", F.coalesce(F.sum("__k").over(before), F.lit(0)).alias("__o"))
