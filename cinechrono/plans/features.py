@@ -30,7 +30,7 @@ from cinechrono.config import FeatureConfig
 from cinechrono.operators import profiles as P
 from cinechrono.operators.chronology import high_rating
 from cinechrono.operators.enrichment import enrich_tags
-from cinechrono.operators.lookup import CatalogueTooLarge, bounded_values
+from cinechrono.operators.lookup import CatalogueTooLarge, bounded_rows
 from cinechrono.operators.relevance import genome_relevance
 from cinechrono.operators.scan import ordered_scan
 from cinechrono.operators.words import (
@@ -125,19 +125,30 @@ class FeatureBuild:
         kept = keep_vocabulary(self.enriched_tokens, "tokens", self.vocabulary, self.vocabulary_words)
         return self.store.write(kept, self._name("tag_words"))
 
-    def _genres(self, df: DataFrame) -> list[str]:
-        values = bounded_values(df.orderBy("genre"), "genre", self.config.max_literal_catalogue)
-        return [v for v in values if v is not None]
+    @cached_property
+    def _genre_catalogue(self) -> list[tuple[str, bool]]:
+        """Each genre of the events' movies, sorted, and whether a titled event
+        has it; one bounded collect serves both genre lists below."""
+        per_genre = (
+            self.tag_words.select(F.explode("genres_list").alias("genre"), F.col("title").isNotNull().alias("titled"))
+            .groupBy("genre")
+            .agg(F.max("titled").alias("titled"))
+            .orderBy("genre")
+        )
+        rows = bounded_rows(per_genre, self.config.max_literal_catalogue)
+        if rows is None:
+            raise CatalogueTooLarge(f"more than {self.config.max_literal_catalogue} genres")
+        return [(r["genre"], bool(r["titled"])) for r in rows if r["genre"] is not None]
 
     @cached_property
     def profile_genres(self) -> list[str]:
         """Genres of titled events: the genre features of user profiles."""
-        return self._genres(P.profile_genres(self.tag_words))
+        return [g for g, titled in self._genre_catalogue if titled]
 
     @cached_property
     def catalogue_genres(self) -> list[str]:
         """Genres of all event movies with a list: the movie genre flags."""
-        return self._genres(P.catalogue_genres(self.tag_words))
+        return [g for g, _ in self._genre_catalogue]
 
     @cached_property
     def user_events(self) -> DataFrame:
