@@ -48,7 +48,7 @@ def _repeated_words(hashes: Column) -> Column:
         placed = F.transform(g, lambda x, i: F.struct(x.alias("g"), i.alias("i")))
         return F.when(F.size(F.array_distinct(g)) == F.size(g), F.lit(0)).otherwise(bind(F.array_sort(placed), company))
 
-    return bind(grams(hashes, 3), count)
+    return bind(hashes, lambda h: bind(grams(h, 3), count))
 
 
 def text_statistics(text: Column) -> list[Column]:
@@ -120,13 +120,14 @@ def judged_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, distance, kept) per row."""
     named = [F.col(g).cast("string").alias(f"group_{i}") for i, g in enumerate(groups)]
-    counts = docs.select(F.col(id_col).alias("doc_id"), *named, *text_statistics(F.col(text_col)))
+    store = RunStore(docs.sparkSession)
+    # Written before use: the optimiser would repeat the counting in every rule.
+    counts = store.write(docs.select(F.col(id_col).alias("doc_id"), *named, *text_statistics(F.col(text_col))), "counts")
     counts = counts.select("doc_id", *[f"group_{i}" for i in range(len(groups))], "of_words.*", "n_symbols", "n_dup_lines")
     n = F.greatest("n_words", F.lit(1))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     x = [F.log((F.col("word_chars") + 1) / n), F.log1p(100 * F.col("n_symbols") / n), F.log1p(100 * F.col("n_dup_lines") / n), F.log1p(10 * F.col("n_repeat_words") / n)]
     counts = counts.withColumn("base_failed", failed).withColumns({f"x{i}": c for i, c in enumerate(x)})
-    store = RunStore(docs.sparkSession)
     far = outlier_distances(store, counts, [f"group_{i}" for i in range(len(groups))])
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= FAR)
     return far.withColumn("kept", kept).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cinechrono.llm.corpus import read_corpus
 from cinechrono.llm.sqltexts import bind, positions, words
+from cinechrono.session import RunStore
 
 SPAN = 5
 KEPT = 64
@@ -96,12 +97,14 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     both = with_next(known, "doc_id", F.struct("text", "prints"))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.length("text") - half), F.left("next.text", half))
+    # Prints are written before use: the optimiser would repeat them in every result.
     both = both.select("doc_id", F.length("text").cast("long").alias("n_chars"), "prints", F.col("next.prints").alias("next_prints"), edited.alias("edited"))
-    both = both.withColumn("edited_prints", fingerprint(F.col("edited")))
+    both = both.select("*", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("edited")).alias("edited_prints"))
+    both = RunStore(spark).write(both.drop("edited"), "prints")
     return both.select(
         "doc_id",
         "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
+        "edited_sha256",
         as_text(F.col("prints")).alias("fingerprint"),
         as_text(F.col("edited_prints")).alias("edited_fingerprint"),
         likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
