@@ -11,8 +11,8 @@ neighbour along, less one bit at most, so that sparse segments do not meet by
 chance.  Whole sketches, then the texts themselves, decide on each candidate.
 
 Equal sets are one node.  Candidates already connected through others are not
-compared again: a first round links each set to the set that leads most of its
-segments, later rounds compare sets of different components that stand 1, 2-3,
+compared again: a first round links each set to the closest of those that stand first
+or last in its segments' lists, later rounds compare sets of different components that stand 1, 2-3,
 4-7 ... places apart in a segment's list, until every such pair is decided.
 
 Defined cases: a text with fewer words than a shingle is one shingle of all its
@@ -250,10 +250,11 @@ def linked_sets(store: RunStore, texts: DataFrame, profiles: DataFrame, similar:
     holders = holders.join(shared.select("set_id").distinct(), "set_id").select("doc_id").distinct()
     known = store.write(_sketches(texts.join(holders, "doc_id"), similar).dropDuplicates(["set_id"]), "sketches")
 
-    leaders = shared.groupBy("key").agg(F.min("set_id").alias("a"))
-    led = shared.join(leaders, "key").where("a < set_id").groupBy("a", F.col("set_id").alias("b")).agg(F.count("*").alias("keys"))
-    led = led.groupBy("b").agg(F.max(F.struct("keys", "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
-    links = _verified(_close_sketches(led, known, similar), known, similar)
+    leaders = shared.groupBy("key").agg(F.array(F.min("set_id"), F.max("set_id")).alias("leaders"))
+    led = shared.join(leaders, "key").select(F.explode("leaders").alias("a"), F.col("set_id").alias("b")).where("a <> b").distinct()
+    closest = F.min(F.struct("distance", "a")).alias("closest")
+    led = _close_sketches(led, known, similar).groupBy("b", F.expr("a < b")).agg(closest).select(F.col("closest.a").alias("a"), "b")
+    links = _verified(led, known, similar)
     roots = components(store, links, "linked_0")
 
     reach, step = 1, 0

@@ -18,6 +18,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \\t-\\r]+"), "")
 
 
+def least_flipped(hashes: Column, count: int) -> list[Column]:
+    """The least hash after flipping fixed bits, for ``count`` sets of bits: two
+    sets agree in each with a chance of their Jaccard similarity."""
+
+    def flip(bits: int) -> Callable[[Column], Column]:
+        return lambda x: x.bitwiseXOR(F.lit(bits))
+
+    return [F.array_min(F.transform(hashes, flip((0x9E3779B97F4A7C15 * (i + 1)) % (1 << 63)))) for i in range(count)]
+
+
 def positions(count: Column) -> Column:
     """0 to count - 1; empty for no or a negative count."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
