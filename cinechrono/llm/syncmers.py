@@ -6,7 +6,7 @@ same anchors in any surroundings; two runs in five are chosen on average.  The
 fingerprint keeps the ``KEPT`` least anchor hashes, an even sample of the anchor
 set, so likeness estimates the share of common anchors.
 
-Defined cases: a text with fewer words than a run is one run; null and blank
+Defined cases: a text in which no run is chosen, a very short one, is one run; null and blank
 texts have an empty fingerprint, alike to each other (1) and to nothing else (0);
 equal texts have equal fingerprints.
 """
@@ -38,7 +38,8 @@ def anchors(text: Column) -> Column:
 
         short = F.array(F.struct(F.lit(0).alias("place"), F.xxhash64(h).alias("hash")))
         runs = F.transform(positions(F.size(h) - (SPAN - 1)), run)
-        return F.when(F.size(h).between(1, SPAN - 1), short).otherwise(F.filter(runs, lambda x: x.isNotNull()))
+        found = F.filter(runs, lambda x: x.isNotNull())
+        return bind(found, lambda x: F.when((F.size(x) == 0) & (F.size(h) > 0), short).otherwise(x))
 
     return bind(F.transform(words(text), lambda w: F.xxhash64(w)), chosen)
 
@@ -81,12 +82,12 @@ def with_next(docs: DataFrame, id_col: str, value: Column) -> DataFrame:
         group = F.size(F.filter(firsts, lambda x: x <= F.col(id_col)))
         within = bind(group, lambda g: (g - 1) * width + F.size(F.filter(F.get(nested, g - 1), lambda x: x <= F.col(id_col))))
         run = F.when(F.col(id_col) < F.lit(cuts[0]), 0).otherwise(within)
-    placed = docs.withColumn("run", run).withColumn("value", value)
+    placed = docs.withColumn("run", run).withColumn("value", F.struct(value.alias("value")))
     first = placed.groupBy("run").agg(F.min_by("value", id_col).alias("first"))
     in_order = Window.orderBy("run")  # one row per run
     following = first.select(F.col("run"), F.coalesce(F.lead("first").over(in_order), F.first("first").over(in_order)).alias("after"))
     ahead = F.lead("value").over(Window.partitionBy("run").orderBy(id_col))
-    return placed.withColumn("ahead", ahead).join(following, "run").withColumn("next", F.coalesce("ahead", "after")).drop("run", "value", "ahead", "after")
+    return placed.withColumn("ahead", ahead).join(following, "run").withColumn("next", F.coalesce("ahead", "after")["value"]).drop("run", "value", "ahead", "after")
 
 
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
