@@ -397,6 +397,7 @@ def training_tables_by_threshold(
     """Training tables for several vocabulary thresholds, one partition each;
     every figure is read back from its partition alone."""
     base = _build(spark, folder)
+    base.word_counts  # written once, with the enrichment below it, for all thresholds
     summaries = []
     for t in sorted(set(int(x) for x in thresholds)):
         b = base.for_threshold(t)

@@ -25,12 +25,16 @@ def movie_mean_relevance(genome_scores: DataFrame) -> DataFrame:
 def genome_relevance(genome_scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
     """Score rows at or above their movie's mean relevance, with the tag text.
 
+    The mean of equal numbers can round to just above them, so rows with the
+    movie's highest relevance always stay.
+
     A scored movie has one row per genome tag, so the per-movie window is
     bounded by the size of the genome and needs no skew handling.
     """
     per_movie = Window.partitionBy("movieId")
-    kept = genome_scores.withColumn("avg_relevance", F.avg("relevance").over(per_movie)).filter(
-        F.col("relevance") >= F.col("avg_relevance")
+    bounds = {"avg_relevance": F.avg("relevance").over(per_movie), "__highest": F.max("relevance").over(per_movie)}
+    kept = genome_scores.withColumns(bounds).filter(
+        F.col("relevance") >= F.least("avg_relevance", "__highest")
     )
     names = broadcast_if_bounded(genome_tags.select("tagId", "tag"), MAX_BROADCAST_GENOME_TAGS)
     return kept.join(names, "tagId", "left").select(
@@ -66,9 +70,10 @@ def relevance_fill(with_relevance: DataFrame, fill: float = 0.01) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the raw tables, compared by the tests.
 
 GENOME_RELEVANCE_SQL = """
-WITH s AS (SELECT *, avg(relevance) OVER (PARTITION BY movieId) AS avg_relevance FROM genome_scores)
+WITH s AS (SELECT *, avg(relevance) OVER (PARTITION BY movieId) AS avg_relevance,
+  max(relevance) OVER (PARTITION BY movieId) AS highest FROM genome_scores)
 SELECT s.movieId, s.tagId, t.tag, s.relevance, s.avg_relevance
-FROM s LEFT JOIN genome_tags t USING (tagId) WHERE s.relevance >= s.avg_relevance
+FROM s LEFT JOIN genome_tags t USING (tagId) WHERE s.relevance >= least(s.avg_relevance, s.highest)
 """
 
 MOVIE_MEAN_RELEVANCE_SQL = """

@@ -7,6 +7,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cinechrono.operators import chronology as C
@@ -15,6 +16,7 @@ from cinechrono.operators import relevance as R
 from cinechrono.operators import scan
 from cinechrono.operators.words import TextRules, clean_text, split_genres, tokenize
 from cinechrono.plans import model
+from cinechrono.streaming.runner import UpsertLog
 
 T = dt.datetime
 TAGS = "userId bigint, movieId bigint, tag string, timestamp timestamp_ntz"
@@ -247,3 +249,30 @@ def test_scans_do_not_depend_on_the_partition_count(spark, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == want
     assert last == {(1, "x"): 20, (2, "x"): 20, (1, "y"): 0, (2, "y"): 0}
+
+
+def test_movie_with_equal_relevances_keeps_all_tags(spark):
+    scores = spark.range(500).selectExpr("1L AS movieId", "id AS tagId", "0.1D AS relevance")
+    tags = spark.range(500).selectExpr("id AS tagId", "string(id) AS tag")
+    assert R.genome_relevance(scores, tags).count() == 500
+
+
+def test_upsert_log_goes_on_after_it_is_opened_again(spark, tmp_path):
+    schema = spark.createDataFrame([], "k long, v long").schema
+    path = str(tmp_path / "log")
+    UpsertLog(spark, path, ["k"], schema).write_batch(spark.createDataFrame([(1, 10), (2, 20)], schema), 0)
+    again = UpsertLog(spark, path, ["k"], schema)
+    again.write_batch(spark.createDataFrame([(2, 21)], schema), 1)
+    assert sorted(map(tuple, again.current().collect())) == [(1, 10), (2, 21)]
+
+
+def test_cross_validation_with_empty_folds(spark):
+    # Made up: twelve rows in folds 0 and 7 only, the label follows the value.
+    rows = spark.range(12).selectExpr(
+        "'train' AS split", "IF(id % 3 = 0, 0, 7) AS fold", "double(id % 2) AS label", "array(double(id % 2)) AS vals"
+    )
+    rows = rows.withColumn("features", array_to_vector("vals"))
+    found = model.cross_validate(spark, rows, model.TreeSettings(max_iter=2)).first()
+    assert found.n_rows == 12 and found.mean_accuracy is not None
+    one_fold = model.cross_validate(spark, rows.where("fold = 0")).first()
+    assert one_fold.n_rows == 4 and one_fold.mean_accuracy is None
