@@ -5,15 +5,16 @@ sketches differ in at most as many bits as the two sets differ in shingles.  The
 similarity asked for bounds that difference by the sizes.  Within a band of
 sizes a sketch has one segment more than the largest difference allowed; then at
 least one segment is equal in both (the pigeonhole rule), and, going round, one
-of these is followed by a segment with one difference at most.  Documents are
-joined on equal segments; a segment with hardly any bit set also brings its
-neighbour along, less one bit at most, so that sparse segments do not meet by
+of these is followed by segments with no more than one difference in the first,
+two in the first two, and so on.  Documents are joined on equal segments; a
+segment with hardly any bit set also brings its neighbour along, less one bit at
+most, and the join compares the segments that follow, so that sets do not meet by
 chance.  Whole sketches, then the texts themselves, decide on each candidate.
 
 Equal sets are one node.  Candidates already connected through others are not
-compared again: a first round links each set to the closest of those that stand first
-or last in its segments' lists, later rounds compare sets of different components that stand 1, 2-3,
-4-7 ... places apart in a segment's list, until every such pair is decided.
+compared again: a first round links each set to the closest of those that stand
+first or last in its segments' lists, a second one decides on every pair of sets
+that still lie in different components.
 
 Defined cases: a text with fewer words than a shingle is one shingle of all its
 words; null and blank texts have no shingle and no link; rows without an id are
@@ -24,10 +25,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinechrono.llm.components import components
@@ -40,6 +43,12 @@ from cinechrono.session import RunStore
 BAND_GROWTH = 1.5
 #: A segment with fewer bits set brings its neighbour along.
 SPARSE_BITS = 2
+#: So many following segments travel with a key, folded to so many bits each.
+AHEAD, FOLD = 3, 21
+#: Words of 64 bits in the short sketch that the last join compares.
+BRIEF = 8
+#: A task compares so many sets of one segment's list with the whole list.
+LIST_SHARE = 1024
 
 
 @dataclass(frozen=True)
@@ -102,11 +111,32 @@ def set_profiles(texts: DataFrame, similar: Similarity) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id {id_type(texts)}, n_shingles bigint, set_id bigint")
 
 
-def segment_keys(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, similar: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of each text's sketch segments, and the text of each key."""
+def following_segments(bits: np.ndarray, begin: np.ndarray, count: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The ``AHEAD`` segments after each one, folded to ``FOLD`` bits each, in one
+    number; nothing where the sketch has no further segment."""
+    out = np.zeros(len(bits), dtype=np.uint64)
+    for step in range(1, AHEAD + 1):
+        word = np.where(count > step, bits[begin + (place + step) % np.maximum(count, 1)], np.uint64(0))
+        folded = word ^ (word >> np.uint64(FOLD)) ^ (word >> np.uint64(2 * FOLD)) ^ (word >> np.uint64(3 * FOLD))
+        out |= (folded & np.uint64((1 << FOLD) - 1)) << np.uint64(FOLD * (step - 1))
+    return out
+
+
+def may_link(ahead_a: Column, ahead_b: Column) -> Column:
+    """Whether the segments after an equal one differ as little as they must."""
+    differs = ahead_a.bitwiseXOR(ahead_b)
+    fits = [F.bit_count(differs.bitwiseAND(F.lit((1 << (FOLD * k)) - 1))) <= k for k in range(1, AHEAD + 1)]
+    return reduce(and_, fits)
+
+
+def segment_keys(
+    hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, similar: Similarity
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join keys of each text's sketch segments, the text of each key, and the
+    segments that follow."""
     lows = bands(int(sizes.max(initial=1)))
     own = np.searchsorted(lows, sizes, side="right") - 1
-    keys, owners = [], []
+    keys, owners, aheads = [], [], []
     for up in (0, 1):
         band = own + up
         segments = similar.largest_difference(2 * (lows[np.minimum(band + 1, len(lows) - 1)] - 1)) + 1
@@ -122,44 +152,48 @@ def segment_keys(hashes: np.ndarray, text: np.ndarray, sizes: np.ndarray, simila
         owner = np.repeat(np.arange(len(sizes)), count)
         place = np.arange(len(bits)) - begin[owner]
         after = begin[owner] + (place + 1) % np.maximum(count[owner], 1)
+        ahead = following_segments(bits, begin[owner], count[owner], place)
         name = mix(bits + mix((band[owner].astype(np.uint64) << np.uint64(32)) + place.astype(np.uint64) + np.uint64(1)))
         sparse = np.bitwise_count(bits) < SPARSE_BITS
         keys.append(name[~sparse])
         owners.append(owner[~sparse])
-        name, owner, rest = name[sparse], owner[sparse], bits[after[sparse]]
+        aheads.append(ahead[~sparse])
+        name, owner, ahead, rest = name[sparse], owner[sparse], ahead[sparse], bits[after[sparse]]
         beside = rest.copy()
         keys.append(mix(name ^ mix(beside + np.uint64(7))))
         owners.append(owner)
+        aheads.append(ahead)
         while len(rest):
             more = rest != 0
-            name, owner, rest, beside = name[more], owner[more], rest[more], beside[more]
+            name, owner, ahead, rest, beside = name[more], owner[more], ahead[more], rest[more], beside[more]
             bit = rest & (~rest + np.uint64(1))
             keys.append(mix(name ^ mix((beside ^ bit) + np.uint64(7))))
             owners.append(owner)
+            aheads.append(ahead)
             rest = rest ^ bit
-    return np.concatenate(keys), np.concatenate(owners)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(aheads)
 
 
 def _shared_segments(texts: DataFrame, similar: Similarity) -> DataFrame:
-    """(key, set_id) of segments that at least two different sets have."""
+    """(key, set_id, ahead) of segments that at least two different sets have."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text")):
                 hashes, text = shingle_sets(part, similar.words)
                 sizes, ids = _set_ids(hashes, text, len(part))
-                keys, owner = segment_keys(hashes, text, sizes, similar)
-                yield pa.RecordBatch.from_arrays([signed(keys), signed(ids[owner])], names=["key", "set_id"])
+                keys, owner, ahead = segment_keys(hashes, text, sizes, similar)
+                yield pa.RecordBatch.from_arrays([signed(keys), signed(ids[owner]), signed(ahead)], names=names)
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted.  The last row waits for the next batch; ``company``
         says whether a row before it has the same key."""
-        held = np.zeros((2, 0), dtype=np.int64)
+        held = np.zeros((3, 0), dtype=np.int64)
         company = False
         for batch in batches:
-            rows = np.concatenate([held, np.stack([np.asarray(batch.column(0)), np.asarray(batch.column(1))])], axis=1)
+            rows = np.concatenate([held, np.stack([np.asarray(x) for x in batch.columns])], axis=1)
             fresh = np.ones(rows.shape[1], dtype=bool)
-            fresh[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+            fresh[1:] = (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)
             rows = rows[:, fresh]
             same = rows[0, 1:] == rows[0, :-1]
             keep = np.zeros(rows.shape[1], dtype=bool)
@@ -168,18 +202,21 @@ def _shared_segments(texts: DataFrame, similar: Similarity) -> DataFrame:
             keep[0] |= company
             held, company = rows[:, -1:], bool(keep[-1])
             out = rows[:, :-1][:, keep[:-1]]
-            yield pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], names=["key", "set_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], names=names)
         if company:
-            yield pa.RecordBatch.from_arrays([pa.array(held[0]), pa.array(held[1])], names=["key", "set_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in held], names=names)
 
-    schema = "key bigint, set_id bigint"
+    names = ["key", "set_id", "ahead"]
+    schema = "key bigint, set_id bigint, ahead bigint"
     placed = texts.mapInArrow(emit, schema).repartition("key").sortWithinPartitions("key", "set_id")
     return placed.mapInArrow(shared, schema)
 
 
 def _sketches(texts: DataFrame, similar: Similarity) -> DataFrame:
-    """(set_id, size, sketch, text): sketches of a power of two bits, at least
-    one per shingle, which fold onto shorter ones by exclusive or."""
+    """(set_id, size, sketch, text, brief_0 ...): sketches of a power of two bits,
+    at least one per shingle, which fold onto shorter ones by exclusive or, and
+    sketches of ``BRIEF`` words for every size."""
+    briefs = [f"brief_{i}" for i in range(BRIEF)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,12 +229,17 @@ def _sketches(texts: DataFrame, similar: Similarity) -> DataFrame:
                 np.bitwise_xor.at(bits, begin[text] + (hashes.astype(np.int64) & (width[text] - 1)), 1)
                 raw = np.packbits(bits).tobytes()
                 sketches = [raw[i // 8 : (i + w) // 8] for i, w in zip(begin.tolist(), width.tolist())]
+                brief = np.zeros((len(part), BRIEF), dtype=np.uint64)
+                slot = (hashes >> np.uint64(6)) % np.uint64(BRIEF)
+                np.bitwise_xor.at(brief, (text, slot.astype(np.int64)), np.uint64(1) << (hashes & np.uint64(63)))
+                own_text = batch.column("text").slice(part.first_row, len(part))
+                columns = [signed(ids), pa.array(sizes), pa.array(sketches, pa.binary()), own_text]
                 yield pa.RecordBatch.from_arrays(
-                    [signed(ids), pa.array(sizes), pa.array(sketches, pa.binary()), batch.column("text").slice(part.first_row, len(part))],
-                    names=["set_id", "size", "sketch", "text"],
+                    [*columns, *[signed(np.ascontiguousarray(x)) for x in brief.T]], names=["set_id", "size", "sketch", "text", *briefs]
                 )
 
-    return texts.mapInArrow(run, "set_id bigint, size bigint, sketch binary, text string")
+    schema = "set_id bigint, size bigint, sketch binary, text string, "
+    return texts.mapInArrow(run, schema + ", ".join(f"{x} bigint" for x in briefs))
 
 
 def _sides(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
@@ -250,31 +292,48 @@ def linked_sets(store: RunStore, texts: DataFrame, profiles: DataFrame, similar:
     holders = holders.join(shared.select("set_id").distinct(), "set_id").select("doc_id").distinct()
     known = store.write(_sketches(texts.join(holders, "doc_id"), similar).dropDuplicates(["set_id"]), "sketches")
 
-    leaders = shared.groupBy("key").agg(F.array(F.min("set_id"), F.max("set_id")).alias("leaders"))
-    led = shared.join(leaders, "key").select(F.explode("leaders").alias("a"), F.col("set_id").alias("b")).where("a <> b").distinct()
+    ends = [end(F.struct("set_id", "ahead")) for end in (F.min, F.max)]
+    leaders = shared.groupBy("key").agg(F.array(*ends).alias("leaders"))
+    led = shared.join(leaders, "key").select(F.explode("leaders").alias("a"), F.col("set_id").alias("b"), "ahead")
+    led = led.where((F.col("a.set_id") != F.col("b")) & may_link(F.col("a.ahead"), F.col("ahead")))
+    led = _close_sketches(led.select("a.set_id", "b").toDF("a", "b").distinct(), known, similar)
     closest = F.min(F.struct("distance", "a")).alias("closest")
-    led = _close_sketches(led, known, similar).groupBy("b", F.expr("a < b")).agg(closest).select(F.col("closest.a").alias("a"), "b")
+    led = led.groupBy("b", F.expr("a < b")).agg(closest).select(F.col("closest.a").alias("a"), "b")
     links = _verified(led, known, similar)
-    roots = components(store, links, "linked_0")
-
-    reach, step = 1, 0
-    while True:
-        labelled = shared.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        labelled = labelled.select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
-        spread = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-        spread = spread.where((F.col("low") < F.col("high")) & (F.col("n") > reach)).select("key")
-        place = F.row_number().over(Window.partitionBy("key").orderBy("root", "set_id"))
-        listed = store.write(labelled.join(spread, "key").withColumn("place", place), f"listed_{step}")
-        if listed.isEmpty():
-            return roots.select(F.col("node").alias("set_id"), "root")
-        ahead = listed.select("key", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.explode(F.sequence(F.col("place") + reach, F.col("place") + 2 * reach - 1)).alias("place"))
-        pairs = ahead.join(listed, ["key", "place"]).where("root_a <> root")
-        pairs = pairs.select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct()
-        more = _verified(_close_sketches(pairs, known, similar), known, similar)
-        step += 1
-        old = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = components(store, old.union(more), f"linked_{step}")
-        reach *= 2
+    roots = components(store, links, "linked_first")
+
+    pairs = store.write(_undecided(shared, roots, known, similar), "undecided")
+    more = _verified(_close_sketches(pairs, known, similar), known, similar)
+    old = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return components(store, old.union(more), "linked").select(F.col("node").alias("set_id"), "root")
+
+
+def _undecided(shared: DataFrame, roots: DataFrame, known: DataFrame, similar: Similarity) -> DataFrame:
+    """(a, b): sets of different components that share a segment and may be linked.
+
+    In a segment's list, the sets outside its largest component meet all others.
+    The join compares the segments that follow and short sketches, so pairs that
+    agree in one segment by chance never become rows.  Long lists are dealt over several tasks."""
+    weights = roots.groupBy("root").agg(F.count("*").alias("weight"))
+    labelled = shared.join(roots.join(weights, "root").withColumnRenamed("node", "set_id"), "set_id", "left")
+    labelled = labelled.select("key", "set_id", "ahead", F.coalesce("root", "set_id").alias("root"), F.coalesce("weight", F.lit(1)).alias("weight"))
+    lists = labelled.groupBy("key").agg(
+        F.max(F.struct("weight", "root"))["root"].alias("main"), F.min("root").alias("low"), F.max("root").alias("high"),
+        F.ceil(F.count("*") / LIST_SHARE).alias("shares"),
+    )
+    briefs = [f"brief_{i}" for i in range(BRIEF)]
+    listed = labelled.join(lists.where("low < high").select("key", "main", "shares"), "key")
+    listed = listed.join(known.select("set_id", "size", *briefs), "set_id")
+    columns = ["set_id", "root", "ahead", "size", *briefs]
+    share = F.pmod(F.xxhash64("set_id"), F.col("shares"))
+    some = listed.where("root <> main").select("key", share.alias("share"), *[F.col(c).alias(f"{c}_a") for c in columns])
+    shares = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    every = listed.select("key", shares.alias("share"), *[F.col(c).alias(f"{c}_b") for c in columns])
+    differs = sum((F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in briefs), F.lit(0))
+    near = differs * (100 + similar.percent) <= (F.col("size_a") + F.col("size_b")) * (100 - similar.percent)
+    pairs = some.join(every.hint("merge"), ["key", "share"])
+    pairs = pairs.where((F.col("root_a") != F.col("root_b")) & may_link(F.col("ahead_a"), F.col("ahead_b")) & near)
+    return pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame, similar: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
