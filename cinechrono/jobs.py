@@ -10,6 +10,7 @@ DataFrame without collecting it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from cinechrono.operators import enrichment as E
 from cinechrono.operators import profiles as P
 from cinechrono.operators import relevance as R
 from cinechrono.operators import words as W
+from cinechrono.operators.screening import screen_features
 from cinechrono.plans.features import FeatureBuild
 from cinechrono.session import RunStore
 from cinechrono.sources.tables import MovieTables, read_table
@@ -288,6 +290,12 @@ def user_tag_cumulative(spark: SparkSession, folder: str, min_word_freq: int = 2
     return P.user_tag_cumulative(b.tag_words, b.feature_words(), b.config)
 
 
+def user_tag_cumulative_sparse(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
+    """Running word sums only where a view uses the word; any vocabulary size."""
+    b = _build(spark, folder, min_word_freq)
+    return P.user_tag_cumulative_sparse(b.tag_words, b.config)
+
+
 def user_genre_cumulative(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
     b = _build(spark, folder, min_word_freq)
     return P.user_genre_cumulative(b.tag_words, b.profile_genres, b.config)
@@ -340,6 +348,25 @@ def movie_profile(spark: SparkSession, folder: str, min_word_freq: int = 2000) -
     )
 
 
+def movie_profile_by_threshold(
+    spark: SparkSession, folder: str, thresholds: Sequence[int] = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Movie profiles for several vocabulary thresholds, each written apart; the
+    tag events are enriched and their words counted once for all."""
+    base = _build(spark, folder)
+    base.word_counts
+    parts = []
+    for t in sorted({int(x) for x in thresholds}):
+        profile = base.for_threshold(t).movie_profile
+        parts.append(
+            profile.select(
+                F.lit(t).cast("bigint").alias("min_word_freq"),
+                "movieId", "userId", "ordinal", "watch_time", "rating", "avg_rating_cum", "word_relevance", "genre_flags",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def training_table(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
     """The labelled table: movie state plus the previous viewer's profile
     (written as this threshold's partition)."""
@@ -356,7 +383,10 @@ def current_viewer_training_table(spark: SparkSession, folder: str, min_word_fre
 
 def feature_catalogue(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
     """Feature names per family carried by the training table."""
-    b = _build(spark, folder, min_word_freq)
+    return _catalogue(_build(spark, folder, min_word_freq))
+
+
+def _catalogue(b: FeatureBuild) -> DataFrame:
     words = b.tag_words
     vocab = b.vocabulary.select(F.col("word").alias("feature"))
     genres = P.catalogue_genres(words).select(F.col("genre").alias("feature"))
@@ -368,12 +398,19 @@ def feature_catalogue(spark: SparkSession, folder: str, min_word_freq: int = 200
     )
     sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("n_in_family"))
     listed = families.join(sizes, "family")
-    movie = spark.range(1).select(
+    movie = b.spark.range(1).select(
         F.lit("movie").alias("family"), F.lit("prev_avg_rating").alias("feature"), F.lit(1).cast("bigint").alias("n_in_family")
     )
     return listed.select("family", "feature", "n_in_family").unionByName(movie)
 
 
+def feature_screening(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
+    """Presence, entropy and label correlation of every training feature, to find
+    those that only add noise."""
+    b = _build(spark, folder, min_word_freq)
+    return screen_features(b.training, _catalogue(b))
+
+
 # ------------------------------------------------------------- files and ingest
 
 

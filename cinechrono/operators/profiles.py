@@ -108,6 +108,16 @@ def user_tag_cumulative(words: DataFrame, vocab: Sequence[str], cfg: FeatureConf
     return cum.select("userId", "movieId", "ordinal", "word", "cum_used", "cum_rating")
 
 
+def user_tag_cumulative_sparse(words: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """Running sums per user and word, only at the views that use the word, so
+    the result grows with the words used and not with the vocabulary."""
+    numbered = ordered_scan(user_views(words), ["userId"], user_view_order()[:2], _day(cfg), number="ordinal")
+    used = numbered.select("userId", "movieId", "ordinal", F.explode("word_rating").alias("word", "word_rating"))
+    sums = {"cum_rating": F.col("word_rating")}
+    cum = ordered_scan(used, ["userId", "word"], [F.col("ordinal")], _ordinal_block(cfg), number="uses", sums=sums)
+    return cum.select("userId", "movieId", "ordinal", "word", F.col("uses").cast("bigint").alias("cum_used"), "cum_rating")
+
+
 def genre_views(words: DataFrame) -> DataFrame:
     """Views of titled movies with a non-empty genre list, with the mean rating."""
     kept = words.filter(F.col("title").isNotNull() & (F.size("genres_list") > 0))
@@ -508,6 +518,18 @@ SELECT userId, movieId, CAST(ordinal AS INTEGER) AS ordinal, word, CAST(sum(used
 FROM p WINDOW w AS (PARTITION BY userId, word ORDER BY ordinal ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
 
+def user_tag_cumulative_sparse_sql(min_word_freq: int = 2000) -> str:
+    return f"""{tag_words_cte(min_word_freq)},
+v AS (SELECT DISTINCT userId, movieId, watch_time FROM tw),
+vo AS (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY watch_time, CAST(movieId AS VARCHAR)) AS ordinal
+       FROM v),
+ex AS (SELECT userId, movieId, watch_time, rating, unnest(words) AS word FROM tw),
+ag AS (SELECT userId, movieId, watch_time, word, avg(rating) AS r FROM ex GROUP BY ALL)
+SELECT userId, movieId, CAST(ordinal AS INTEGER) AS ordinal, word, count(*) OVER w AS cum_used, sum(r) OVER w AS cum_rating
+FROM ag JOIN vo USING (userId, movieId, watch_time)
+WINDOW w AS (PARTITION BY userId, word ORDER BY ordinal ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+
 def _genre_views_cte(min_word_freq: int) -> str:
     return f"""{tag_words_cte(min_word_freq)},
 gv AS (SELECT userId, movieId, watch_time, title, avg(rating) AS vr, max(genres_list) AS gl FROM tw
@@ -596,3 +618,4 @@ USER_GENRE_CUMULATIVE_SQL = user_genre_cumulative_sql()
 MOVIE_TAG_RELEVANCE_SQL = movie_tag_relevance_sql()
 MOVIE_GENRES_SQL = movie_genres_sql()
 USER_PROFILE_SQL = user_profile_sql()
+USER_TAG_CUMULATIVE_SPARSE_SQL = user_tag_cumulative_sparse_sql()

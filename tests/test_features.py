@@ -9,7 +9,8 @@ import pytest
 
 from cinechrono import jobs
 from cinechrono.operators import profiles as P
-from tests.support import assert_same_rows, duck
+from cinechrono.operators.screening import screen_features
+from tests.support import assert_same_rows, duck, rows_of_spark
 
 THRESHOLD = 200
 
@@ -21,6 +22,7 @@ CASES = {
     "movie_prev_view": P.movie_prev_view_sql,
     "user_tag_pivot": P.user_tag_pivot_sql,
     "user_tag_cumulative": P.user_tag_cumulative_sql,
+    "user_tag_cumulative_sparse": P.user_tag_cumulative_sparse_sql,
     "user_genre_pivot": P.user_genre_pivot_sql,
     "user_genre_cumulative": P.user_genre_cumulative_sql,
     "movie_tag_relevance": P.movie_tag_relevance_sql,
@@ -87,3 +89,37 @@ def test_training_maps_are_the_previous_viewers_profile(spark, sf001):
     matched = entries.join(profile, ["movieId", "prev_userId", "prev_watch_time", "kind", "feature"], "inner")
     assert matched.count() > 0
     assert matched.filter(~F.col("v").eqNullSafe(F.col("avg_rating"))).count() == 0
+
+
+def test_profiles_by_threshold_equal_single_ones(spark, sf001):
+    both = jobs.movie_profile_by_threshold(spark, sf001, thresholds=(THRESHOLD, 100, THRESHOLD))
+    columns = ["movieId", "userId", "ordinal", "watch_time", "rating", "avg_rating_cum", "word_relevance", "genre_flags"]
+    assert {r["min_word_freq"] for r in both.select("min_word_freq").distinct().collect()} == {100, THRESHOLD}
+    single = jobs.movie_profile(spark, sf001, min_word_freq=THRESHOLD)
+    assert rows_of_spark(both.where(f"min_word_freq = {THRESHOLD}"), columns) == rows_of_spark(single, columns)
+
+
+def test_screening_of_constant_missing_and_deciding_features(spark):
+    schema = (
+        "prev_avg_rating double, prev_user_tags map<string,double>, prev_user_genres map<string,double>, "
+        "word_relevance map<string,double>, genre_flags map<string,int>, high_rating int"
+    )
+    rows = [
+        (3.0, {"fun": 1.0, "odd": None}, None, {"fun": 0.5}, {"Drama": 1}, 1),
+        (3.0, {"fun": 2.0, "odd": None}, None, {"fun": 0.5 + 1e-12}, {"Drama": 0}, 0),
+        (3.0, {"fun": 1.0, "odd": None}, None, None, {"Drama": 1}, 1),
+        (None, {"fun": 2.0, "odd": None}, None, None, {"Drama": 1}, 0),
+    ]
+    names = [
+        ("movie", "prev_avg_rating"), ("user_tag_avg", "fun"), ("user_tag_avg", "odd"),
+        ("user_genre_avg", "Drama"), ("movie_relevance", "fun"), ("movie_genre", "Drama"),
+    ]
+    found = screen_features(spark.createDataFrame(rows, schema), spark.createDataFrame(names, "family string, feature string"))
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in found.collect()} == {
+        ("movie", "prev_avg_rating"): (4, 3, 0.0, None),
+        ("user_tag_avg", "fun"): (4, 4, 1.0, -1.0),
+        ("user_tag_avg", "odd"): (4, 0, None, None),
+        ("user_genre_avg", "Drama"): (4, 0, None, None),
+        ("movie_relevance", "fun"): (4, 2, 0.0, None),
+        ("movie_genre", "Drama"): (4, 4, 0.811278, 0.57735),
+    }
