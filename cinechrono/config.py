@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,6 @@ class FeatureConfig:
         already numbered.
     max_literal_catalogue: largest vocabulary or genre list that is inlined into
         expressions; larger catalogues go through joins instead.
-    max_dense_features: largest feature list for the dense per-view profiles.
     """
 
     min_word_freq: int = 2000
@@ -28,15 +27,6 @@ class FeatureConfig:
     bucket_seconds: int = 86_400
     ordinal_bucket: int = 50_000
     max_literal_catalogue: int = 2_000
-    max_dense_features: int = 20_000
 
     def with_threshold(self, min_word_freq: int) -> "FeatureConfig":
-        return FeatureConfig(
-            min_word_freq=min_word_freq,
-            min_high_rating=self.min_high_rating,
-            relevance_fill=self.relevance_fill,
-            bucket_seconds=self.bucket_seconds,
-            ordinal_bucket=self.ordinal_bucket,
-            max_literal_catalogue=self.max_literal_catalogue,
-            max_dense_features=self.max_dense_features,
-        )
+        return replace(self, min_word_freq=min_word_freq)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinechrono.config import FeatureConfig
@@ -21,6 +21,7 @@ from cinechrono.operators import enrichment as E
 from cinechrono.operators import profiles as P
 from cinechrono.operators import relevance as R
 from cinechrono.operators import words as W
+from cinechrono.operators.scan import global_numbering
 from cinechrono.operators.screening import screen_features
 from cinechrono.plans.features import FeatureBuild
 from cinechrono.session import RunStore
@@ -246,11 +247,10 @@ def user_history(
         top = words.groupBy("userId").count().orderBy(F.desc("count"), "userId").limit(1).collect()
         user_id = top[0]["userId"] if top else -1
     rows = words.filter(F.col("userId") == F.lit(user_id))
-    order = Window.partitionBy("userId").orderBy(
-        "watch_time", F.col("movieId").cast("string"), "tag_time", F.array_join("words", " ")
-    )
-    return rows.select(
-        F.row_number().over(order).cast("bigint").alias("position"),
+    order = [F.col("watch_time"), F.col("movieId").cast("string"), F.col("tag_time"), F.array_join("words", " ")]
+    # a busy user's history is split over ranges of the order, not sorted by one task
+    return global_numbering(rows, order, "position").select(
+        "position",
         "movieId",
         "watch_time",
         "tag_time",

@@ -27,22 +27,17 @@ def table_shape(name: str, df: DataFrame) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("k"))
     )
-    per_column = per_value.groupBy("column_name", F.lit(0).alias("__one")).agg(
+    per_column = per_value.groupBy("column_name").agg(
         F.sum("k").alias("n_rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("k")).otherwise(0)).alias("n_nulls"),
         F.count("value").alias("n_distinct"),
     )
-    distinct_rows = df.distinct().groupBy(F.lit(0).alias("__one")).agg(F.count(F.lit(1)).alias("n_distinct_rows"))
-    type_rows = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(types[c]))])
-    return per_column.join(distinct_rows, "__one", "left").select(
-        F.lit(name).alias("table_name"),
-        "column_name",
-        type_rows[F.col("column_name")].alias("type"),
-        F.col("n_rows").cast("bigint"),
-        F.col("n_distinct_rows").cast("bigint"),
-        F.col("n_nulls").cast("bigint"),
-        F.col("n_distinct").cast("bigint"),
-    )
+    # one row even for an empty table, so that each of its columns is listed with zeros
+    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("type")) for c in cols])
+    every = distinct_rows.select("n_distinct_rows", F.inline(columns))
+    figures = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_rows", "n_distinct_rows", "n_nulls", "n_distinct")]
+    return every.join(per_column, "column_name", "left").select(F.lit(name).alias("table_name"), "column_name", "type", *figures)
 
 
 def tables_shape(tables: Mapping[str, DataFrame]) -> DataFrame:

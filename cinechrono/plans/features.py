@@ -160,8 +160,6 @@ class FeatureBuild:
         """The user profile, one row per user event with feature maps."""
         words = self.feature_words()
         genres = self.profile_genres
-        if len(words) + len(genres) > self.config.max_dense_features:
-            raise CatalogueTooLarge("too many features for a dense user profile")
         maps = P.user_profile_maps(self.tag_words, words, genres, self.config, numbered=self.user_events)
         return self.store.write(maps, self._name("user_profile_maps"))
 

@@ -123,3 +123,12 @@ def test_screening_of_constant_missing_and_deciding_features(spark):
         ("movie_relevance", "fun"): (4, 2, 0.0, None),
         ("movie_genre", "Drama"): (4, 4, 0.811278, 0.57735),
     }
+
+
+def test_user_history_is_the_users_events_in_watch_order(spark, sf001):
+    per_user = jobs.tag_words(spark, sf001, min_word_freq=THRESHOLD).groupBy("userId").count()
+    user, events = per_user.orderBy("count", ascending=False).first()
+    rows = jobs.user_history(spark, sf001, user_id=user, min_word_freq=THRESHOLD).orderBy("position").collect()
+    assert [r["position"] for r in rows] == list(range(1, events + 1))
+    order = [(r["watch_time"], str(r["movieId"]), r["tag_time"]) for r in rows]
+    assert order == sorted(order)

@@ -276,3 +276,18 @@ def test_cross_validation_with_empty_folds(spark):
     assert found.n_rows == 12 and found.mean_accuracy is not None
     one_fold = model.cross_validate(spark, rows.where("fold = 0")).first()
     assert one_fold.n_rows == 4 and one_fold.mean_accuracy is None
+
+
+def test_shape_lists_every_column_of_an_empty_table(spark):
+    from cinechrono.operators.shape import table_shape
+
+    rows = [(1, None), (1, None), (2, "x")]
+    full = spark.createDataFrame(rows, "a int, b string")
+    assert sorted(tuple(r) for r in table_shape("t", full).collect()) == [
+        ("t", "a", "int", 3, 2, 0, 2),
+        ("t", "b", "string", 3, 2, 2, 1),
+    ]
+    assert sorted(tuple(r) for r in table_shape("t", full.where("a > 9")).collect()) == [
+        ("t", "a", "int", 0, 0, 0, 0),
+        ("t", "b", "string", 0, 0, 0, 0),
+    ]
