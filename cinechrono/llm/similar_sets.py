@@ -12,8 +12,8 @@ most, and the join compares the segments that follow, so that sets do not meet b
 chance.  Whole sketches, then the texts themselves, decide on each candidate.
 
 Equal sets are one node.  Candidates already connected through others are not
-compared again: a first round links each set to the closest of those that stand
-first or last in its segments' lists, a second one decides on every pair of sets
+compared again: a first round links each set to the closest of two sets drawn by
+hash from each of its segments' lists, a second one decides on every pair of sets
 that still lie in different components.
 
 Defined cases: a text with fewer words than a shingle is one shingle of all its
@@ -292,8 +292,9 @@ def linked_sets(store: RunStore, texts: DataFrame, profiles: DataFrame, similar:
     holders = holders.join(shared.select("set_id").distinct(), "set_id").select("doc_id").distinct()
     known = store.write(_sketches(texts.join(holders, "doc_id"), similar).dropDuplicates(["set_id"]), "sketches")
 
-    ends = [end(F.struct("set_id", "ahead")) for end in (F.min, F.max)]
-    leaders = shared.groupBy("key").agg(F.array(*ends).alias("leaders"))
+    # Each list has leaders of its own, so that a large group's sets have many to choose from.
+    drawn = F.struct(F.xxhash64("key", "set_id").alias("draw"), "set_id", "ahead")
+    leaders = shared.groupBy("key").agg(F.array(F.min(drawn), F.max(drawn)).alias("leaders"))
     led = shared.join(leaders, "key").select(F.explode("leaders").alias("a"), F.col("set_id").alias("b"), "ahead")
     led = led.where((F.col("a.set_id") != F.col("b")) & may_link(F.col("a.ahead"), F.col("ahead")))
     led = _close_sketches(led.select("a.set_id", "b").toDF("a", "b").distinct(), known, similar)
