@@ -17,8 +17,10 @@ class FeatureConfig:
         movie's history into independent sort tasks (see ``operators.scan``).
     ordinal_bucket: number of consecutive views per slice when a history is
         already numbered.
-    max_literal_catalogue: largest vocabulary or genre list that is inlined into
-        expressions; larger catalogues go through joins instead.
+    cells_per_slice: most (event, feature) cells of a dense profile that one
+        task sorts together; more features make shorter slices.
+    max_literal_catalogue: largest vocabulary that filters tag events inside
+        their scan; a larger one is joined to them, with equal results.
     """
 
     min_word_freq: int = 2000
@@ -26,7 +28,11 @@ class FeatureConfig:
     relevance_fill: float = 0.01
     bucket_seconds: int = 86_400
     ordinal_bucket: int = 50_000
+    cells_per_slice: int = 5_000_000
     max_literal_catalogue: int = 2_000
 
+    def events_per_slice(self, features: int) -> int:
+        return max(1, min(self.ordinal_bucket, self.cells_per_slice // max(1, features)))
+
     def with_threshold(self, min_word_freq: int) -> "FeatureConfig":
         return replace(self, min_word_freq=min_word_freq)

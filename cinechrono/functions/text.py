@@ -32,6 +32,7 @@ NON_WORD = r"[^\p{L}\p{N}_]"
 LONE_ASCII_LETTER = r"\s+[a-zA-Z]\s+"
 WHITESPACE_RUN = r"\s+"
 BYTES_PREFIX = r"^b\s+"
+UNIT_SEPARATOR = "\x1f"
 
 
 def normalise(text: Column) -> Column:
@@ -60,9 +61,14 @@ def literal_map(pairs: Mapping[str, str]) -> Column:
 
 
 def string_array(values: Sequence[str]) -> Column:
-    """An ``array<string>`` literal that keeps the given order."""
+    """An ``array<string>`` literal that keeps the given order.
+
+    Values travel in one string that Spark splits once while planning, so a list
+    of many thousand names does not slow the planner."""
     if not values:
         return F.array().cast("array<string>")
+    if not any(UNIT_SEPARATOR in v for v in values):
+        return F.split(F.lit(UNIT_SEPARATOR.join(values)), UNIT_SEPARATOR)
     return F.array(*[F.lit(v) for v in values])
 
 

@@ -87,7 +87,7 @@ def user_tag_pivot(words: DataFrame, vocab: Sequence[str]) -> DataFrame:
 
 def _catalogue(values: Sequence[str], name: str) -> Column:
     """An ``array<struct<name:string>>`` literal in the given order."""
-    return F.array(*[F.struct(F.lit(v).alias(name)) for v in values]).cast(f"array<struct<{name}:string>>")
+    return F.transform(string_array(list(values)), lambda v: F.struct(v.alias(name)))
 
 
 def user_tag_cumulative(words: DataFrame, vocab: Sequence[str], cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
@@ -103,7 +103,7 @@ def user_tag_cumulative(words: DataFrame, vocab: Sequence[str], cfg: FeatureConf
 
     cum = catalogue_scan(
         numbered.select("userId", "movieId", "ordinal", "word_rating"),
-        "userId", "ordinal", cfg.ordinal_bucket, _catalogue(vocab, "word"), values,
+        "userId", "ordinal", cfg.events_per_slice(len(vocab)), _catalogue(vocab, "word"), values,
     )
     return cum.select("userId", "movieId", "ordinal", "word", "cum_used", "cum_rating")
 
@@ -151,7 +151,7 @@ def user_genre_cumulative(words: DataFrame, genres: Sequence[str], cfg: FeatureC
 
     cum = catalogue_scan(
         numbered.select("userId", "movieId", "ordinal", "genres_list", "view_rating"),
-        "userId", "ordinal", cfg.ordinal_bucket, _catalogue(genres, "genre"), values,
+        "userId", "ordinal", cfg.events_per_slice(len(genres)), _catalogue(genres, "genre"), values,
     )
     return cum.select("userId", "movieId", "ordinal", "genre", "cum_has", "cum_rating")
 
@@ -225,10 +225,11 @@ def user_profile_maps(
     needs no shuffle either."""
     if numbered is None:
         numbered = numbered_user_events(words, cfg)
-    features = F.array(
-        *[F.struct(F.lit("tag").alias("kind"), F.lit(w).alias("feature")) for w in vocab],
-        *[F.struct(F.lit("genre").alias("kind"), F.lit(g).alias("feature")) for g in genres],
-    ).cast("array<struct<kind:string,feature:string>>")
+
+    def named(kind: str, names: Sequence[str]) -> Column:
+        return F.transform(string_array(list(names)), lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("feature")))
+
+    features = F.concat(named("tag", vocab), named("genre", genres))
 
     def values(f: Column) -> dict[str, Column]:
         has = F.when(
@@ -241,7 +242,7 @@ def user_profile_maps(
         numbered.select(*EVENT, "ordinal", "event_words", "event_genres"),
         "userId",
         "ordinal",
-        cfg.ordinal_bucket,
+        cfg.events_per_slice(len(vocab) + len(genres)),
         features,
         values,
         slice_col="slice",

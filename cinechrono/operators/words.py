@@ -86,6 +86,14 @@ def vocabulary_order() -> list[Column]:
     return [F.col("n").desc(), F.col("word").asc()]
 
 
+def feature_words(vocab: DataFrame) -> list[str]:
+    """All vocabulary words by descending count then word.
+
+    They name the features of dense tables.  Each occurs more often than the
+    threshold, so there are at most (words in all tags) / threshold of them."""
+    return [r[0] for r in vocab.orderBy(*vocabulary_order()).select("word").collect()]
+
+
 def vocabulary_list(vocab: DataFrame, max_words: int) -> list[str] | None:
     """Vocabulary words by descending count then word, if at most ``max_words``."""
     rows = bounded_rows(vocab.orderBy(*vocabulary_order()).select("word"), max_words)

@@ -15,8 +15,8 @@ from a short lineage (a lost executor recomputes from the last written table):
 7. ``training``    each movie view joined to the previous viewer's profile,
                    partitioned by the vocabulary threshold.
 
-Only two small catalogues come to the driver, after a size check: the
-vocabulary and the genre lists, which fix the feature names.
+Only names come to the driver: the vocabulary and the genres, which fix the
+features.
 """
 
 from __future__ import annotations
@@ -30,12 +30,12 @@ from cinechrono.config import FeatureConfig
 from cinechrono.operators import profiles as P
 from cinechrono.operators.chronology import high_rating
 from cinechrono.operators.enrichment import enrich_tags
-from cinechrono.operators.lookup import CatalogueTooLarge, bounded_rows
 from cinechrono.operators.relevance import genome_relevance
 from cinechrono.operators.scan import ordered_scan
 from cinechrono.operators.words import (
     TextRules,
     count_words,
+    feature_words,
     keep_vocabulary,
     vocabulary,
     vocabulary_list,
@@ -112,13 +112,14 @@ class FeatureBuild:
         return vocabulary_list(self.vocabulary, self.config.max_literal_catalogue)
 
     def feature_words(self) -> list[str]:
-        words = self.vocabulary_words
-        if words is None:
-            raise CatalogueTooLarge(
-                f"vocabulary above {self.config.max_literal_catalogue} words; raise min_word_freq "
-                "for dense per-feature tables"
-            )
-        return words
+        """Names of the word features, whatever their number."""
+        if self.vocabulary_words is not None:
+            return self.vocabulary_words
+        return self._all_words
+
+    @cached_property
+    def _all_words(self) -> list[str]:
+        return feature_words(self.vocabulary)
 
     @cached_property
     def tag_words(self) -> DataFrame:
@@ -128,17 +129,14 @@ class FeatureBuild:
     @cached_property
     def _genre_catalogue(self) -> list[tuple[str, bool]]:
         """Each genre of the events' movies, sorted, and whether a titled event
-        has it; one bounded collect serves both genre lists below."""
+        has it; one collect of these names serves both genre lists below."""
         per_genre = (
             self.tag_words.select(F.explode("genres_list").alias("genre"), F.col("title").isNotNull().alias("titled"))
             .groupBy("genre")
             .agg(F.max("titled").alias("titled"))
             .orderBy("genre")
         )
-        rows = bounded_rows(per_genre, self.config.max_literal_catalogue)
-        if rows is None:
-            raise CatalogueTooLarge(f"more than {self.config.max_literal_catalogue} genres")
-        return [(r["genre"], bool(r["titled"])) for r in rows if r["genre"] is not None]
+        return [(r["genre"], bool(r["titled"])) for r in per_genre.collect() if r["genre"] is not None]
 
     @cached_property
     def profile_genres(self) -> list[str]:

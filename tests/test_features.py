@@ -5,11 +5,18 @@ comparison uses the lowest threshold of the usual sweep, 200."""
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from cinechrono import jobs
+from cinechrono.config import FeatureConfig
 from cinechrono.operators import profiles as P
 from cinechrono.operators.screening import screen_features
+from cinechrono.plans.features import FeatureBuild
+from cinechrono.sources.tables import MovieTables
 from tests.support import assert_same_rows, duck, rows_of_spark
 
 THRESHOLD = 200
@@ -53,11 +60,6 @@ def test_training_maps_are_the_previous_viewers_profile(spark, sf001):
     """Each training row's user maps equal the long user profile of the
     previous viewer at that movie, feature by feature, nulls included, and are
     dense over the vocabulary and genre features."""
-    from pyspark.sql import functions as F
-
-    from cinechrono.config import FeatureConfig
-    from cinechrono.plans.features import FeatureBuild
-
     b = FeatureBuild.from_folder(spark, sf001, FeatureConfig(min_word_freq=THRESHOLD))
     training = b.training
     assert training.count() > 0
@@ -132,3 +134,29 @@ def test_user_history_is_the_users_events_in_watch_order(spark, sf001):
     assert [r["position"] for r in rows] == list(range(1, events + 1))
     order = [(r["watch_time"], str(r["movieId"]), r["tag_time"]) for r in rows]
     assert order == sorted(order)
+
+
+def test_profiles_over_thousands_of_words(spark, data_dir):
+    """One more tag brings 2,100 made-up words.  Every event then has all of them
+    as features, and other users' figures for the earlier words stay as they were."""
+    tables = MovieTables.load(spark, os.path.join(data_dir, "sf0.001"))
+    config = FeatureConfig(min_word_freq=0)
+    few = FeatureBuild(spark, tables, config)
+    tagged = few.enriched.orderBy("userId", "movieId", "tag_time").first()
+    text = " ".join(f"madeup{i}" for i in range(2100))
+    long_tag = tables.tags.where((F.col("userId") == tagged["userId"]) & (F.col("movieId") == tagged["movieId"]))
+    long_tag = long_tag.limit(1).withColumn("tag", F.lit(text))
+    many = FeatureBuild(spark, replace(tables, tags=tables.tags.union(long_tag)), config)
+
+    assert len(many.feature_words()) == len(few.feature_words()) + 2100 > config.max_literal_catalogue
+    sizes = many.user_profile_maps.select(F.size("tags")).distinct().collect()
+    assert sizes == [(len(many.feature_words()),)]
+    own = many.user_profile.where(F.col("feature").startswith("madeup") & (F.col("n") > 0))
+    assert own.select("userId").distinct().collect() == [(tagged["userId"],)]
+
+    def others(build):
+        rows = build.user_profile.where((F.col("userId") != tagged["userId"]) & ~F.col("feature").startswith("madeup"))
+        return rows.groupBy().agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).collect()
+
+    assert others(many) == others(few)
+    assert many.training.count() == few.training.count() > 0
