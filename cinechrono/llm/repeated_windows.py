@@ -80,9 +80,10 @@ def repeated_word_ranges(store: RunStore, texts: DataFrame, window: int = WINDOW
     whole = recurring.join(earlier, ["anchor", "content"]).where("source_id < doc_id")
     whole = whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
 
-    contested = kinds.where("rivals is not null").select(
-        F.col("holder.doc_id").alias("doc_id"), F.col("holder.first").alias("start"), F.col("holder.last").alias("end")
-    )
+    # A document can hold such a block more than once; each place is compared.
+    contested = kinds.where("rivals is not null").select("anchor", "content", "holder.doc_id")
+    contested = recurring.join(contested, ["anchor", "content", "doc_id"])
+    contested = contested.select("doc_id", F.col("first").alias("start"), F.col("last").alias("end"))
     windows = store.write(_extended_windows(texts, contested, window), "windows")
     holders = windows.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     holders = holders.where("source_id < last_id").select("content", "source_id")

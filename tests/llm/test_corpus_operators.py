@@ -51,7 +51,8 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_repeated_windows(docs, texts, empty):
+def _words_removed(docs, texts) -> int:
+    """Compare with brute force over all windows of 50 words; the words removed."""
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     first: dict = {}
     for i in sorted(words):
@@ -64,10 +65,21 @@ def test_repeated_windows(docs, texts, empty):
         assert (row.n_words, row.n_removed) == (len(w), len(gone))
         assert row.kept_text == " ".join(x for k, x in enumerate(w) if k not in gone)
         removed += len(gone)
-    assert removed > 300
+    return removed
+
+
+def test_repeated_windows(docs, texts, empty):
+    assert _words_removed(docs, texts) > 300
     assert repeated_windows.remove_repeated_words(empty).count() == 0
 
 
+def test_repeated_windows_twice_in_one_document(spark):
+    passage, around = ([f"{c}{k}" for k in range(n)] for c, n in (("p", 58), ("x", 120)))
+    longer = " ".join([*around[:60], *passage, *around[60:]])
+    texts = {3: " ".join(["a", *passage, "b"]), 5: f"{longer} between {longer}"}
+    assert _words_removed(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts) == 116
+
+
 @pytest.mark.parametrize("rivals", [1024, 1])
 def test_repeated_bytes(docs, texts, empty, rivals, monkeypatch):
     monkeypatch.setattr(repeated_bytes, "MAX_RIVALS", rivals)
