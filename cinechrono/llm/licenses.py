@@ -2,8 +2,8 @@
 
 Texts are read in windows twice as long as a template, each begun a template's
 length after the last, so every notice lies wholly in one window and makes up
-about half of its word pairs.  Signatures of ``HASHES`` single-row bands find a
-template with half of the pairs in common with a chance above 0.99; the share
+a third (two words) to a half of its word pairs.  Signatures of ``HASHES``
+single-row bands find a template with a chance above 0.999; the share
 of the template's pairs that the window holds then decides.  Texts that have no
 pair of any template leave first.
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cinechrono.llm.corpus import read_corpus
 from cinechrono.llm.sqltexts import bind, grams, least_flipped
 
-HASHES = 8
+HASHES = 20
 CONTAINED = 0.85
 
 #: Short notices as they stand in published texts.

@@ -22,10 +22,12 @@ def least_flipped(hashes: Column, count: int) -> list[Column]:
     """The least hash after flipping fixed bits, for ``count`` sets of bits: two
     sets agree in each with a chance of their Jaccard similarity."""
 
-    def flip(bits: int) -> Callable[[Column], Column]:
-        return lambda x: x.bitwiseXOR(F.lit(bits))
+    def flip(i: int) -> Callable[[Column], Column]:
+        bits = 0x9E3779B97F4A7C15 * (i + 1) % (1 << 64)
+        # Longs are signed: without the top bit, negative hashes would win every time.
+        return lambda x: x.bitwiseXOR(F.lit(bits - (bits >> 63 << 64)))
 
-    return [F.array_min(F.transform(hashes, flip((0x9E3779B97F4A7C15 * (i + 1)) % (1 << 63)))) for i in range(count)]
+    return [F.array_min(F.transform(hashes, flip(i))) for i in range(count)]
 
 
 def positions(count: Column) -> Column:

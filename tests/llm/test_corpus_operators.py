@@ -209,3 +209,16 @@ def test_license_notices(spark):
     table = spark.createDataFrame([*rows, (50, None), (51, ""), (52, "a license to print money")], "doc_id long, text string")
     got = {(r.doc_id, r.license) for r in licenses.license_notices(table).collect()}
     assert got == set(enumerate(licenses.TEMPLATES))
+
+
+def test_license_notices_amid_other_words(spark):
+    draw = random.Random(6)
+    rows = []
+    for i in range(600):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(60)]
+        words.insert(draw.randint(10, 50), ("Public domain", "All rights reserved")[i % 2])
+        rows.append((i, " ".join(words)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    templates = {"public-domain": "Public domain", "all-rights-reserved": "All rights reserved"}
+    found = licenses.license_notices(table, templates).select("doc_id").distinct().count()
+    assert found >= 597
