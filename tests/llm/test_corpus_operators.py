@@ -222,3 +222,11 @@ def test_license_notices_amid_other_words(spark):
     templates = {"public-domain": "Public domain", "all-rights-reserved": "All rights reserved"}
     found = licenses.license_notices(table, templates).select("doc_id").distinct().count()
     assert found >= 597
+
+
+def test_fuzzy_lines_without_blanks(spark):
+    digits = "".join(str(k * k) for k in range(40))
+    lines = ["https://www.a.org/x", "https://www.b.com/y", "今天天气很好我们一起去公园散步吧", "今天天气很好我们一起去图书馆看书", digits, f"7{digits}"]
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = [r.doc_id for r in fuzzylines.without_repeated_lines(table).where("n_removed > 0").collect()]
+    assert removed == [5]
