@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from cinechrono.llm import bytepairs, classmodels, fuzzylines, licenses, mixture, outliers, repeated_bytes
 from cinechrono.llm import repeated_windows, similar_sets, suffixarray, syncmers
@@ -230,3 +231,14 @@ def test_fuzzy_lines_without_blanks(spark):
     table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     removed = [r.doc_id for r in fuzzylines.without_repeated_lines(table).where("n_removed > 0").collect()]
     assert removed == [5]
+
+
+def test_fuzzy_lines_of_several_groups_in_one_band(spark, monkeypatch):
+    monkeypatch.setattr(fuzzylines, "bands", lambda hashes: F.array(F.lit(1)))
+    monkeypatch.setattr(fuzzylines, "BAND_SHARE", 5)
+    draw = random.Random(8)
+    groups = ["".join(draw.choices("abcdefgh ", k=150)) for _ in range(12)]
+    rows = [(i, f"{groups[i % 12]}{i}") for i in range(48)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [r.doc_id for r in fuzzylines.without_repeated_lines(table).where("n_removed = 0").collect()]
+    assert sorted(kept) == list(range(12))
