@@ -22,6 +22,7 @@ feature name depend on them:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -33,6 +34,8 @@ LONE_ASCII_LETTER = r"\s+[a-zA-Z]\s+"
 WHITESPACE_RUN = r"\s+"
 BYTES_PREFIX = r"^b\s+"
 UNIT_SEPARATOR = "\x1f"
+# Ends of dictionary entries and of their words; no token has such a character.
+ENTRY_END, WORD_END = "\x1e", "\x1d"
 
 
 def normalise(text: Column) -> Column:
@@ -50,16 +53,6 @@ def split_words(text: Column) -> Column:
     return F.filter(F.split(text, " "), lambda t: t != F.lit(""))
 
 
-def literal_map(pairs: Mapping[str, str]) -> Column:
-    """A ``map<string,string>`` literal."""
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    items = []
-    for k, v in sorted(pairs.items()):
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items)
-
-
 def string_array(values: Sequence[str]) -> Column:
     """An ``array<string>`` literal that keeps the given order.
 
@@ -72,20 +65,39 @@ def string_array(values: Sequence[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def _groups(entries: Mapping[str, str]) -> tuple[Column, int]:
+    """Entries (word to text) in short lists by the word's checksum, so that a lookup
+    reads one list however long the dictionary is."""
+    groups = [ENTRY_END] * max(1, len(entries) // 4)
+    for word, entry in sorted(entries.items()):
+        groups[zlib.crc32(word.encode()) % len(groups)] += entry + ENTRY_END
+    return string_array(groups), len(groups)
+
+
+def _group_of(word: Column, groups: Column, count: int) -> Column:
+    return F.get(groups, (F.crc32(word.cast("binary")) % count).cast("int"))
+
+
 def lemmatise(tokens: Column, lemmas: Mapping[str, str]) -> Column:
     """Step 8: replace each token found in ``lemmas``; others stay."""
     if not lemmas:
         return tokens
-    table = literal_map(lemmas)
-    return F.transform(tokens, lambda t: F.coalesce(table[t], t))
+    groups, count = _groups({word: f"{word}{WORD_END}{lemma}" for word, lemma in lemmas.items()})
+
+    def base_form(t: Column) -> Column:
+        group, entry = _group_of(t, groups, count), F.concat(F.lit(ENTRY_END), t, F.lit(WORD_END))
+        after = F.call_function("substring_index", group, entry, F.lit(-1))
+        return F.when(F.contains(group, entry), F.substring_index(after, ENTRY_END, 1)).otherwise(t)
+
+    return F.transform(tokens, base_form)
 
 
 def drop_stop_words(tokens: Column, stop_words: Sequence[str]) -> Column:
     """Step 9: drop tokens equal to a stop word; order and repeats kept."""
     if not stop_words:
         return tokens
-    stops = string_array(sorted(set(stop_words)))
-    return F.filter(tokens, lambda t: ~F.array_contains(stops, t))
+    groups, count = _groups({word: word for word in stop_words})
+    return F.filter(tokens, lambda t: ~F.contains(_group_of(t, groups, count), F.concat(F.lit(ENTRY_END), t, F.lit(ENTRY_END))))
 
 
 def clean_tokens(text: Column, lemmas: Mapping[str, str], stop_words: Sequence[str]) -> Column:

@@ -4,7 +4,8 @@ tables, and returns a DataFrame.
 These are the entry points a scheduler or a notebook calls.  They load the
 tables with pinned schemas, build what they need lazily, write the stages their
 results depend on under the session's checkpoint folder, and return the final
-DataFrame without collecting it.
+DataFrame without collecting it.  Results that later jobs use are published under
+a lasting name (``session.Published``); running a job again replaces its own.
 """
 
 from __future__ import annotations
@@ -24,10 +25,13 @@ from cinechrono.operators import words as W
 from cinechrono.operators.scan import global_numbering
 from cinechrono.operators.screening import screen_features
 from cinechrono.plans.features import FeatureBuild
-from cinechrono.session import RunStore
+from cinechrono.session import Published, RunStore
 from cinechrono.sources.tables import MovieTables, read_table
 
 DEFAULT_THRESHOLDS = (200, 500, 800, 2000)
+USER_PROFILE = ["userId", "movieId", "ordinal", "kind", "feature", "n", "avg_rating"]
+MOVIE_PROFILE = ["movieId", "userId", "ordinal", "watch_time", "rating", "avg_rating_cum", "word_relevance", "genre_flags"]
+MODEL_MATRIX = ["prev_avg_rating", "prev_user_tags", "prev_user_genres", "word_relevance", "genre_flags", "high_rating"]
 
 
 def _ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +48,7 @@ def _build(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> Featu
 def rating_chronology(spark: SparkSession, folder: str) -> DataFrame:
     """Per rating: previous time, gap, the user's first/last time, count and year;
     written as one table."""
-    store = RunStore(spark)
-    return store.write(C.rating_chronology(_ratings(spark, folder)), "rating_chronology")
+    return Published(spark, folder).publish(C.rating_chronology(_ratings(spark, folder)), "rating_chronology")
 
 
 def rating_lag(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +109,7 @@ def high_rating_label(spark: SparkSession, folder: str, min_high_rating: float =
 
 def genome_relevance(spark: SparkSession, folder: str) -> DataFrame:
     t = MovieTables.load(spark, folder)
-    return RunStore(spark).write(R.genome_relevance(t.genome_scores, t.genome_tags), "genome_relevance")
+    return Published(spark, folder).publish(R.genome_relevance(t.genome_scores, t.genome_tags), "genome_relevance")
 
 
 def movie_mean_relevance(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,6 +126,11 @@ def tag_relevance_join(spark: SparkSession, folder: str) -> DataFrame:
     return R.tag_relevance_join(t.tags, R.genome_relevance(t.genome_scores, t.genome_tags))
 
 
+def word_relevance_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of a movie's tag events so far that have a word, at each use of the word."""
+    return R.word_relevance_over_time(read_table(spark, folder, "tags"), _rules(spark, folder))
+
+
 def relevance_fill(spark: SparkSession, folder: str, fill: float = 0.01) -> DataFrame:
     joined = tag_relevance_join(spark, folder)
     return R.relevance_fill(joined, fill)
@@ -231,9 +239,11 @@ def threshold_sweep(spark: SparkSession, folder: str, thresholds: Sequence[int]
 def tag_words(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
     """Enriched events with their surviving vocabulary words (vocabulary and
     events are both written)."""
-    return _build(spark, folder, min_word_freq).tag_words.select(
-        "userId", "movieId", "tag_time", "watch_time", "rating", "relevance", "words", "num_words"
-    )
+    return _tag_words(_build(spark, folder, min_word_freq))
+
+
+def _tag_words(b: FeatureBuild) -> DataFrame:
+    return b.tag_words.select("userId", "movieId", "tag_time", "watch_time", "rating", "relevance", "words", "num_words")
 
 
 def user_history(
@@ -335,17 +345,13 @@ def movie_genres(spark: SparkSession, folder: str, min_word_freq: int = 2000) ->
 def user_profile(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
     """Running count and mean rating per vocabulary word and genre for each
     user's events (written)."""
-    return _build(spark, folder, min_word_freq).user_profile.select(
-        "userId", "movieId", "ordinal", "kind", "feature", "n", "avg_rating"
-    )
+    return _build(spark, folder, min_word_freq).user_profile.select(*USER_PROFILE)
 
 
 def movie_profile(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
     """Running mean rating per movie view with the movie's relevance per word and
     genre flags (written)."""
-    return _build(spark, folder, min_word_freq).movie_profile.select(
-        "movieId", "userId", "ordinal", "watch_time", "rating", "avg_rating_cum", "word_relevance", "genre_flags"
-    )
+    return _build(spark, folder, min_word_freq).movie_profile.select(*MOVIE_PROFILE)
 
 
 def movie_profile_by_threshold(
@@ -369,8 +375,32 @@ def movie_profile_by_threshold(
 
 def training_table(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
     """The labelled table: movie state plus the previous viewer's profile
-    (written as this threshold's partition)."""
-    return _build(spark, folder, min_word_freq).training
+    (published for this threshold)."""
+    return _published_training(_build(spark, folder, min_word_freq), Published(spark, folder))
+
+
+def _published_training(b: FeatureBuild, home: Published) -> DataFrame:
+    """Write the training table under its lasting name and drop the stages it was built from."""
+    table = home.publish(b.training_rows(), f"training_table/min_word_freq={b.config.min_word_freq}")
+    b.store.remove()
+    return table
+
+
+def training_table_from_csv(
+    spark: SparkSession, csv_folder: str, folder: str, min_word_freq: int = 2000, min_high_rating: float = 4.0
+) -> DataFrame:
+    """The training table of raw CSV exports: ``<csv_folder>/<table>.csv`` holds the
+    file or files of ratings, tags, movies, genome_scores and genome_tags; lemmas and
+    stop words come from ``folder``."""
+    from cinechrono.sources.files import read_table_csv
+
+    store = RunStore(spark)
+    names = ("ratings", "tags", "movies", "genome_scores", "genome_tags")
+    # Parsed once; all stages then read columns.
+    tables = {name: store.write(read_table_csv(spark, f"{csv_folder}/{name}.csv", name), f"csv/{name}") for name in names}
+    rules = {name: read_table(spark, folder, name) for name in ("lemmas", "stop_words")}
+    config = FeatureConfig(min_word_freq=min_word_freq, min_high_rating=min_high_rating)
+    return _published_training(FeatureBuild(spark, MovieTables(**tables, **rules), config, store), Published(spark, csv_folder))
 
 
 def model_matrix(spark: SparkSession, folder: str, min_word_freq: int = 2000) -> DataFrame:
@@ -390,10 +420,12 @@ def _catalogue(b: FeatureBuild) -> DataFrame:
     words = b.tag_words
     vocab = b.vocabulary.select(F.col("word").alias("feature"))
     genres = P.catalogue_genres(words).select(F.col("genre").alias("feature"))
+    # User profiles only know the genres of movies with a title.
+    titled = P.catalogue_genres(words.where("title is not null")).select(F.col("genre").alias("feature"))
     families = (
         vocab.withColumn("family", F.lit("user_tag_avg"))
         .unionByName(vocab.withColumn("family", F.lit("movie_relevance")))
-        .unionByName(genres.withColumn("family", F.lit("user_genre_avg")))
+        .unionByName(titled.withColumn("family", F.lit("user_genre_avg")))
         .unionByName(genres.withColumn("family", F.lit("movie_genre")))
     )
     sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("n_in_family"))
@@ -469,26 +501,55 @@ def ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, de-duplicated ratings (bad rows written to a quarantine table)."""
     from cinechrono.sources.ingest import validate_ratings
 
-    store = RunStore(spark)
+    home = Published(spark, folder)
     result = validate_ratings(_ratings(spark, folder), read_table(spark, folder, "movies"))
-    store.write(result.quarantine, "ratings_quarantine")
-    return store.write(result.clean, "ratings_clean")
+    home.publish(result.quarantine, "ratings_quarantine")
+    return home.publish(result.clean, "ratings_clean")
 
 
 def ingest_tags(spark: SparkSession, folder: str) -> DataFrame:
     """De-duplicated tags with unknown movies and bad times quarantined."""
     from cinechrono.sources.ingest import validate_tags
 
-    store = RunStore(spark)
+    home = Published(spark, folder)
     result = validate_tags(read_table(spark, folder, "tags"), read_table(spark, folder, "movies"))
-    store.write(result.quarantine, "tags_quarantine")
-    return store.write(result.clean, "tags_clean")
+    home.publish(result.quarantine, "tags_quarantine")
+    return home.publish(result.clean, "tags_clean")
 
 
 def ingest_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     from cinechrono.sources.ingest import movie_catalogue
 
-    return RunStore(spark).write(movie_catalogue(read_table(spark, folder, "movies")), "catalogue")
+    return Published(spark, folder).publish(movie_catalogue(read_table(spark, folder, "movies")), "catalogue")
+
+
+def published_datasets(
+    spark: SparkSession, folder: str, thresholds: Sequence[int] = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Publish the tables that other projects work with, for each threshold, and list
+    them with the number of rows that their readers find."""
+    home = Published(spark, folder)
+    rating_chronology(spark, folder)
+    genome_relevance(spark, folder)
+    names: list[tuple[str, int | None]] = [("rating_chronology", None), ("genome_relevance", None)]
+    base = _build(spark, folder)
+    base.word_counts  # written once, with the enrichment below it, for all thresholds
+    for t in sorted({int(x) for x in thresholds}):
+        b = base.for_threshold(t)
+        training = home.publish(b.training_rows(), f"training_table/min_word_freq={t}")
+        tables = {
+            "tag_words": _tag_words(b),
+            "user_profile": P.profile_rows(b.user_profile_maps).select(*USER_PROFILE),
+            "movie_profile": b.movie_profile.select(*MOVIE_PROFILE),
+            "model_matrix": training.select(*MODEL_MATRIX),
+        }
+        for name, table in tables.items():
+            home.publish(table, f"{name}/min_word_freq={t}")
+        names += [(name, t) for name in ("training_table", *tables)]
+    base.store.remove()
+    paths = [name if t is None else f"{name}/min_word_freq={t}" for name, t in names]
+    rows = [(name, t, home.read(path).count()) for (name, t), path in zip(names, paths)]
+    return spark.createDataFrame(rows, "name string, min_word_freq bigint, n_rows bigint")
 
 
 # ------------------------------------------------------------- models
@@ -534,38 +595,105 @@ def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return model.running_mean_metrics(C.movie_history_all(_ratings(spark, folder)))
 
 
-def gbt_high_rating_model(spark: SparkSession, folder: str, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
-    """Boosted trees fitted on the train part (early stop on a validation share
-    of it), saved, and used to score the test part; the test metrics are
-    written beside the predictions."""
+def _fitted(home: Published, name: str, rows: DataFrame, inputs: Sequence[str], seed: int):
+    """Fit boosted trees on the train part (early stop on a validation share of it) and
+    publish them; null, and nothing published, if there is nothing to fit."""
     from cinechrono.plans import model
 
-    b, _, rows = _model_rows(spark, folder, min_word_freq, seed)
-    store = b.store
-    schema = "movieId bigint, userId bigint, high_rating int, probability double, prediction int"
     train = rows.filter(F.col("split") == "train")
-    test = rows.filter(F.col("split") == "test")
-    if not model.has_rows(train):
-        return spark.createDataFrame([], schema)
+    if not model.has_rows(train.filter(~F.col("is_valid"))):
+        return None
     fitted = model.fit(train, seed=seed)
-    fitted.write().overwrite().save(store.path("gbt_model"))
-    scored = model.score(fitted, test)
-    predictions = scored.select(
-        "movieId",
-        "userId",
-        F.col("high_rating").cast("int"),
-        "probability",
-        F.col("prediction").cast("int").alias("prediction"),
-        "label",
-        "predicted",
+    home.publish(home.spark.createDataFrame([(list(inputs),)], "inputs array<string>"), f"{name}_inputs")
+    home.publish_model(fitted, name)
+    return fitted
+
+
+def _high_rating_model(spark: SparkSession, folder: str, min_word_freq: int, seed: int, refit: bool = False):
+    """The feature build, model inputs, model rows, and the published model's name and
+    model.  A model is read back if it was fitted with the same inputs, else fitted."""
+    b, space, rows = _model_rows(spark, folder, min_word_freq, seed)
+    home, name = Published(spark, folder), f"high_rating_model/min_word_freq={min_word_freq}/seed={seed}"
+    known = None if refit or home.path(name) is None else home.read(f"{name}_inputs").first()["inputs"]
+    if known == space.names():
+        return b, space, rows, name, home.read_model(name)
+    return b, space, rows, name, _fitted(home, name, rows, space.names(), seed)
+
+
+def _published_test(home: Published, name: str, fitted, rows: DataFrame) -> DataFrame:
+    """Predictions for the test part; their accuracy, AUC, gini and log loss, for hard
+    labels and for probabilities, are published beside them.  Without a model all
+    probabilities are one half."""
+    from cinechrono.plans import model
+
+    test = rows.filter(F.col("split") == "test")
+    guess = {"probability": F.lit(0.5), "prediction": F.lit(1.0), "predicted": F.lit(1.0)}
+    scored = model.score(fitted, test) if fitted else test.withColumns(guess)
+    written = home.publish(
+        scored.select(
+            "movieId",
+            "userId",
+            F.col("high_rating").cast("int"),
+            "probability",
+            F.col("prediction").cast("int").alias("prediction"),
+            "label",
+            "predicted",
+        ),
+        f"{name}_test_predictions",
     )
-    written = store.write(predictions, "gbt_test_predictions")
     on_labels = written.select(F.lit("label").alias("kind"), "label", F.col("predicted").alias("score"), "predicted")
     on_probs = written.select(F.lit("probability").alias("kind"), "label", F.col("probability").alias("score"), "predicted")
-    store.write(model.binary_metrics(on_labels.unionByName(on_probs)), "gbt_test_metrics")
+    home.publish(model.binary_metrics(on_labels.unionByName(on_probs)), f"{name}_test_metrics")
     return written.select("movieId", "userId", "high_rating", "probability", "prediction")
 
 
+def gbt_high_rating_model(spark: SparkSession, folder: str, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
+    """Boosted trees fitted on the train part, published, and used to score the test
+    part; the test metrics are published beside the predictions."""
+    _, _, rows, name, fitted = _high_rating_model(spark, folder, min_word_freq, seed, refit=True)
+    return _published_test(Published(spark, folder), name, fitted, rows)
+
+
+def model_feature_importance(spark: SparkSession, folder: str, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
+    """How much each feature contributes to the splits of the published high-rating model."""
+    from cinechrono.plans.trees import saved_nodes, split_importance
+
+    b, space, _, name, fitted = _high_rating_model(spark, folder, min_word_freq, seed)
+    nodes = saved_nodes(spark, Published(spark, folder).path(name)) if fitted else None
+    return split_importance(nodes, space.names(), _catalogue(b))
+
+
+def recommend_next_movies(
+    spark: SparkSession, folder: str, k: int = 10, seed: int = 0, min_word_freq: int = 2000
+) -> DataFrame:
+    """For every profiled user, the k unseen movies that the user most likely rates
+    highly.  The model learns from the viewers' own profiles; it, its test metrics
+    and the recommendations are published."""
+    from cinechrono.plans import model
+    from cinechrono.plans.recommend import SplitTrees, best_movies
+    from cinechrono.plans.trees import saved_nodes
+
+    b, home = _build(spark, folder, min_word_freq), Published(spark, folder)
+    space, name = _space(b), f"next_movie_model/min_word_freq={min_word_freq}/seed={seed}"
+    own = {"user_tags": "prev_user_tags", "user_genres": "prev_user_genres"}
+    rows = b.store.write(model.model_rows(b.current_viewer_rows().withColumnsRenamed(own), space, seed), "next_movie_rows")
+    fitted = _fitted(home, name, rows, space.names(), seed)
+    _published_test(home, name, fitted, rows)
+    nodes = saved_nodes(spark, home.path(name)).collect() if fitted else []
+
+    last = F.max_by(F.struct(F.col("tags").alias("prev_user_tags"), F.col("genres").alias("prev_user_genres")), "ordinal")
+    users = b.profile_maps.groupBy("userId").agg(last.alias("at")).select("userId", "at.*")
+    state = F.struct(F.col("avg_rating_cum").alias("prev_avg_rating"), "word_relevance", "genre_flags")
+    movies = b.movie_profile.groupBy("movieId").agg(F.max_by(state, "ordinal").alias("at")).select("movieId", "at.*")
+    t = b.tables
+    seen = t.ratings.select("userId", "movieId").union(t.tags.select("userId", "movieId"))
+    found = best_movies(SplitTrees(nodes, space.of_user()), space.inputs(users, "userId"), space.inputs(movies, "movieId"), seen, k)
+    named = found.join(t.movies.select("movieId", "title"), "movieId", "left")
+    named = home.publish(named.select("userId", "rank", "movieId", "title", "probability"), f"next_movies/min_word_freq={min_word_freq}")
+    b.store.remove()
+    return named
+
+
 def param_search(spark: SparkSession, folder: str, n_trials: int = 8, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
     """Seeded random search over tree depth, learning rate, number of trees and
     subsampling, ranked by accuracy on a validation share of the train part."""
@@ -584,32 +712,30 @@ def cross_validated_accuracy(spark: SparkSession, folder: str, seed: int = 0, mi
 
 
 def permutation_importance(spark: SparkSession, folder: str, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
-    """Per named feature: test accuracy lost when its values are shuffled among test rows."""
+    """Per named feature: test accuracy that the published model loses when the
+    feature's values are shuffled among test rows."""
     from cinechrono.plans import model
 
-    _, space, rows = _model_rows(spark, folder, min_word_freq, seed)
-    train = rows.filter(F.col("split") == "train")
+    _, space, rows, _, fitted = _high_rating_model(spark, folder, min_word_freq, seed)
     test = rows.filter(F.col("split") == "test")
     schema = "feature string, base_accuracy double, shuffled_accuracy double, importance double"
-    if not model.has_rows(train) or not model.has_rows(test):
+    if fitted is None or not model.has_rows(test):
         return spark.createDataFrame([], schema)
-    fitted = model.fit(train, seed=seed)
     return model.permutation_importance(fitted, test, space.names(), seed)
 
 
 def explain_rows(spark: SparkSession, folder: str, n_rows: int = 10, seed: int = 0, min_word_freq: int = 2000) -> DataFrame:
-    """A few test rows with title, true label, predicted probability and the
-    row's named features (missing ones left out)."""
+    """A few test rows with title, true label, the published model's probability and
+    the row's named features (missing ones left out)."""
     from cinechrono.plans import model
 
-    b, space, rows = _model_rows(spark, folder, min_word_freq, seed)
-    train = rows.filter(F.col("split") == "train")
+    b, space, rows, _, fitted = _high_rating_model(spark, folder, min_word_freq, seed)
     test = rows.filter(F.col("split") == "test")
     schema = "movieId bigint, userId bigint, title string, high_rating int, probability double, features map<string,double>"
-    if not model.has_rows(train) or not model.has_rows(test):
+    if fitted is None or not model.has_rows(test):
         return spark.createDataFrame([], schema)
     chosen = test.orderBy(F.xxhash64(F.lit(seed), "movieId", "userId"), "movieId", "userId").limit(n_rows)
-    scored = model.score(model.fit(train, seed=seed), chosen)
+    scored = model.score(fitted, chosen)
     names = F.array(*[F.lit(n) for n in space.names()])
     named = F.map_from_arrays(names, F.transform("vals", lambda x, i: F.when(F.col("miss")[i] == 0.0, x)))
     titles = b.tables.movies.select("movieId", "title")

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinechrono.config import FeatureConfig
+from cinechrono.functions.timeops import time_bucket
 from cinechrono.operators.lookup import bounded_rows
+from cinechrono.operators.scan import ordered_scan
+from cinechrono.operators.words import CLEAN_TOKENS_SQL, LEMMA_MAP_CTE, TextRules
 
 # Largest genome tag list joined by broadcast; larger lists are shuffled.
 MAX_BROADCAST_GENOME_TAGS = 100_000
@@ -67,6 +71,25 @@ def relevance_fill(with_relevance: DataFrame, fill: float = 0.01) -> DataFrame:
     )
 
 
+def word_relevance_over_time(tags: DataFrame, rules: TextRules, cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+    """How well each word fits a movie at each time it is used: the share of the
+    movie's tag events so far that have the word.
+
+    Every distinct tag row is an event, also one without words, and events of the
+    same time count together.  Events are first counted per movie and time, and
+    per word there; running sums over these counts split a busy movie's or word's
+    history into slices of time."""
+    events = tags.dropDuplicates().select("movieId", F.col("timestamp").alias("time"), "tag")
+    used = events.select("movieId", "time", F.explode(F.array_distinct(rules.tokens(F.col("tag")))).alias("word"))
+    day = time_bucket(F.col("time"), cfg.bucket_seconds)
+    n = F.count("*").alias("n")
+    so_far = ordered_scan(events.groupBy("movieId", "time").agg(n), ["movieId"], [F.col("time")], day, sums={"n_events": F.col("n")})
+    with_word = used.groupBy("movieId", "word", "time").agg(n)
+    with_word = ordered_scan(with_word, ["movieId", "word"], [F.col("time")], day, sums={"n_used": F.col("n")})
+    met = with_word.drop("n").join(so_far.drop("n"), ["movieId", "time"])
+    return met.select("movieId", "time", "word", "n_events", "n_used", (F.col("n_used") / F.col("n_events")).alias("relevance"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, compared by the tests.
 
 GENOME_RELEVANCE_SQL = """
@@ -94,3 +117,15 @@ FROM t LEFT JOIN g ON t.movieId = g.movieId AND t.tag IS NOT DISTINCT FROM g.tag
 RELEVANCE_FILL_SQL = f"""
 SELECT *, coalesce(relevance, 0.01) AS relevance_filled FROM ({TAG_RELEVANCE_JOIN_SQL})
 """
+
+WORD_RELEVANCE_OVER_TIME_SQL = f"""
+WITH {LEMMA_MAP_CTE},
+ev AS (SELECT movieId, timestamp AS time, {CLEAN_TOKENS_SQL} AS tokens FROM (SELECT DISTINCT * FROM tags), lm),
+used AS (SELECT movieId, time, unnest(list_distinct(tokens)) AS word FROM ev),
+uses AS (SELECT DISTINCT movieId, time, word FROM used)
+SELECT *, n_used / n_events AS relevance FROM (
+  SELECT movieId, time, word,
+         (SELECT count(*) FROM ev WHERE ev.movieId = uses.movieId AND ev.time <= uses.time) AS n_events,
+         (SELECT count(*) FROM used u WHERE u.movieId = uses.movieId AND u.word = uses.word AND u.time <= uses.time) AS n_used
+  FROM uses)
+"""

@@ -19,9 +19,10 @@ from cinechrono.functions.text import (
 )
 from cinechrono.operators.lookup import bounded_pairs, bounded_rows, bounded_values
 
-# Lemma and stop-word lists are inlined into the cleaning expression; they are
-# fixed reference lists, and this bound is checked before inlining.
-MAX_TEXT_RULES = 10_000
+# Lemma and stop-word lists are inlined into the cleaning expression.  They are
+# fixed lists of a language's words; this bound, above any such list, guards the
+# driver against a table that is none.
+MAX_TEXT_RULES = 5_000_000
 
 
 @dataclass(frozen=True)
