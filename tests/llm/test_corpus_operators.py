@@ -234,7 +234,7 @@ def test_fuzzy_lines_without_blanks(spark):
 
 
 def test_fuzzy_lines_of_several_groups_in_one_band(spark, monkeypatch):
-    monkeypatch.setattr(fuzzylines, "bands", lambda hashes: F.array(F.lit(1)))
+    monkeypatch.setattr(fuzzylines, "bands", lambda found: F.array(F.lit(1)))
     monkeypatch.setattr(fuzzylines, "BAND_SHARE", 5)
     draw = random.Random(8)
     groups = ["".join(draw.choices("abcdefgh ", k=150)) for _ in range(12)]
@@ -242,3 +242,47 @@ def test_fuzzy_lines_of_several_groups_in_one_band(spark, monkeypatch):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [r.doc_id for r in fuzzylines.without_repeated_lines(table).where("n_removed = 0").collect()]
     assert sorted(kept) == list(range(12))
+
+
+def test_fuzzy_lines_against_all_pairs(spark):
+    """Groups of lines with edits, of all lengths, against a comparison of every pair;
+    also two texts under one id, a text that stands twice, and a clashing column."""
+    draw = random.Random(9)
+    lines = []
+    for length in (12, 30, 47, 60, 79, 81, 150, 400, 2000):
+        for _ in range(4):
+            line = "".join(draw.choices("abcdefghijklmno e n a", k=length))
+            lines.append(line)
+            for edits in (1, 1, 2, 5):
+                edited = list(line)
+                for _ in range(edits):
+                    edited[draw.randrange(length)] = draw.choice("xyz")
+                lines.append("".join(edited))
+    draw.shuffle(lines)
+    texts = ["\n".join(lines[i : i + 3]) for i in range(0, len(lines), 3)]
+    rows = [(i // 2, t, "x") for i, t in enumerate(texts)]
+    rows.append(rows[-1])
+
+    def sets(line: str) -> set:
+        around = " " * 8 + line.strip(" ") + " " * 8
+        return {around[i : i + 9] for i in range(len(around) - 8)}
+
+    places = sorted({(i, t, k): None for i, t, _ in rows for k in range(len(t.split("\n")))}, key=str)
+    known = [sets(t.split("\n")[k]) for _, t, k in places]
+    root = list(range(len(places)))
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    for a in range(len(places)):
+        for b in range(a):
+            if len(known[a] & known[b]) >= 0.8 * len(known[a] | known[b]):
+                root[max(find(a), find(b))] = min(find(a), find(b))
+    groups = len({find(x) for x in range(len(places))})
+    table = spark.createDataFrame(rows, "doc_id long, text string, place string").repartition(4)
+    found = fuzzylines.without_repeated_lines(table).dropDuplicates(["doc_id", "text", "n_removed"])
+    left = sum(r.n_lines - r.n_removed for r in found.collect())
+    assert groups < len(places) - 40
+    assert left == groups
