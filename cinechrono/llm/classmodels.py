@@ -10,12 +10,15 @@ knows nothing of its own, so both models give it the same share.  Counts up to
 the discount go to the next level as a whole: they may be chance, and the models
 stay small.
 
-The models are fitted on a bounded sample of the labelled texts (about
-``SAMPLE_BYTES`` per class and ``CURVE_ROWS`` texts for the curve, chosen by a
-hash of the text); scoring reads every whole text.
+The models are fitted on a bounded sample of the labelled texts, chosen by a hash
+of the text: of each class the same number of bytes, ``SAMPLE_BYTES`` or two thirds
+of the smaller class, and ``CURVE_ROWS`` texts for the curve.  So most texts of a
+much larger class aren't counted.  Scoring reads every whole text.
 
 Defined cases: null and blank texts count as no evidence (difference 0);
-rows with a null label are left out of learning; if a class has no labelled
+rows with a null label or text are left out of learning;
+labels without a document, and documents without a label, are too; a repeated id
+counts once for each of its rows; if a class has no labelled
 text, every score is 0.5 less a hair when toxic ones lack, 1 when others lack.
 """
 
@@ -35,6 +38,8 @@ from cinechrono.session import RunStore
 
 SAMPLE_BYTES = 24 << 20
 CURVE_ROWS = 20_000
+#: Most chosen ids, 20 bytes each, that are sent to all tasks; more are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 DISCOUNT = 2
 #: Share of a toxic text's words that the toxic model accounts for; the rest are
 #: as in ordinary texts.  So ordinary words hardly excuse a few toxic ones.
@@ -189,26 +194,46 @@ def _scored(texts: DataFrame, models: ClassModels, weights: np.ndarray | None, c
     return texts.mapInArrow(run, f"row {carried}, score double, n_words bigint")
 
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:
-    """All columns of ``docs`` and ``toxicity``, the chance (0 to 1) that the text
-    is toxic, learnt from ``labelled`` (text, toxic 0/1)."""
-    store = RunStore(docs.sparkSession)
-    labelled = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-    labelled = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(3_000_000)))
-    sizes = {r.toxic: r for r in labelled.groupBy("toxic").agg(F.sum(F.octet_length("text")).alias("size"), F.count("*").alias("n")).collect()}
-    others = [c for c in docs.columns if c != "toxicity"]
-    packed = docs.select(F.struct(*others).alias("row"), F.col(text_col).cast("string").alias("text"))
+def _sample(store: RunStore, docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame | None:
+    """(text, toxic, draw) of the labelled texts to learn from, written once; null if
+    one class has none.  Draws below 2,000,000 teach the models, the others set the curve.
+
+    What is joined with the labels is each text's hash and length alone.  Only the
+    texts chosen from these are then fetched, and no text is shuffled for it."""
+    text = F.col(text_col).cast("string")
+    known = docs.where(text.isNotNull()).select(
+        F.col(id_col).alias("id"), F.pmod(F.xxhash64(text), F.lit(3_000_000)).alias("draw"), F.octet_length(text).alias("size")
+    )
+    labels = labels.where("toxic is not null").select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic"))
+    known = store.write(known.join(labels, "id"), "labelled")
+    sizes = {r.toxic: r for r in known.groupBy("toxic").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     if not sizes.get(0) or not sizes.get(1):
-        return docs.select(*others).withColumn("toxicity", F.lit(1.0 if sizes.get(1) else 0.499))
+        return None
     size = min(SAMPLE_BYTES, *(1 + r.size * 2 // 3 for r in sizes.values()))
-    # Draws below 2,000,000 teach the models, the others set the curve.
     bound = F.when(F.col("toxic") == 1, F.lit(int(3e6 * size / max(1, sizes[1].size)))).otherwise(F.lit(int(3e6 * size / max(1, sizes[0].size))))
-    models = fit_models(store, labelled.where((F.col("draw") < 2_000_000) & (F.col("draw") < bound)))
     part = min(1.0, 3 * CURVE_ROWS / (sizes[0].n + sizes[1].n))
-    chosen = labelled.where(F.col("draw") >= 3_000_000 - int(1e6 * part)).select(F.col("toxic").alias("row"), "text")
-    seen = _scored(chosen, models, None, "int").toArrow()
+    teaches = (F.col("draw") < 2_000_000) & (F.col("draw") < bound)
+    chosen = store.write(known.where(teaches | (F.col("draw") >= 3_000_000 - int(1e6 * part))).select("id", "toxic", "draw"), "chosen")
+    if chosen.count() <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).where("text is not null")
+    return store.write(texts.join(chosen, "id").select("text", "toxic", "draw"), "sample")
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All columns of ``docs`` and ``toxicity``, the chance (0 to 1) that the text is
+    toxic, learnt from the texts whose ids ``labels`` marks (toxic 0/1)."""
+    store = RunStore(docs.sparkSession)
+    others = [c for c in docs.columns if c != "toxicity"]
+    sample = _sample(store, docs, labels, id_col, text_col)
+    if sample is None:
+        no_toxic = labels.where("toxic = 1").join(docs.where(F.col(text_col).isNotNull()).select(id_col), id_col).isEmpty()
+        return docs.select(*others).withColumn("toxicity", F.lit(0.499 if no_toxic else 1.0))
+    models = fit_models(store, sample.where("draw < 2000000"))
+    seen = _scored(sample.where("draw >= 2000000").select(F.col("toxic").alias("row"), "text"), models, None, "int").toArrow()
     toxic, ratio, counts = (np.asarray(seen.column(c)).astype(np.float64) for c in ("row", "score", "n_words"))
     weights = fit_curve(features(ratio, counts), toxic)
+    packed = docs.select(F.struct(*others).alias("row"), F.col(text_col).cast("string").alias("text"))
     scored = _scored(packed, models, weights, packed.schema["row"].dataType.simpleString())
     return scored.select("row.*", F.col("score").alias("toxicity"))
 
@@ -217,9 +242,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every text of ``documents``, learnt from four fifths of the
     labelled rows; ``held_out`` marks the fifth that serves to judge it."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
-    texts = read_corpus(spark, folder).select("doc_id", "text")
-    labels = read_corpus(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = toxicity_scores(texts, texts.join(labels, "doc_id"))
+    labels = read_corpus(spark, folder, "labels").where(~held_out)
+    scored = toxicity_scores(read_corpus(spark, folder).select("doc_id", "text"), labels)
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),

@@ -145,7 +145,7 @@ def test_toxicity_on_texts_not_learnt(spark):
             words[10], words[30], words[50] = draw.choices(rude, k=3)
         rows.append((i, " ".join(words), int(i % 3 == 0)))
     table = spark.createDataFrame([*rows, (900, None, None), (901, "", 0)], "doc_id long, text string, toxic int")
-    scored = classmodels.toxicity_scores(table.where("doc_id >= 600"), table.where("doc_id < 600")).collect()
+    scored = classmodels.toxicity_scores(table, table.where("doc_id < 600")).where("doc_id >= 600").collect()
     assert len(scored) == 302 and all(0 <= r.toxicity <= 1 for r in scored)
     assert np.mean([(r.toxicity >= 0.5) == (r.toxic == 1) for r in scored if r.doc_id < 900]) > 0.97
     assert classmodels.toxicity_scores(table, table.where("toxic = 0")).where("toxicity >= 0.5").count() == 0
