@@ -290,7 +290,10 @@ def linked_sets(store: RunStore, texts: DataFrame, profiles: DataFrame, similar:
     shared = store.write(_shared_segments(texts, similar), "shared_segments")
     holders = profiles.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     holders = holders.join(shared.select("set_id").distinct(), "set_id").select("doc_id").distinct()
-    known = store.write(_sketches(texts.join(holders, "doc_id"), similar).dropDuplicates(["set_id"]), "sketches")
+    # Repeated rows go while their ids are still together; a set that two texts of one
+    # id share may stand twice, which only repeats links.
+    held = texts.join(holders, "doc_id").dropDuplicates(["doc_id", "text"])
+    known = store.write(_sketches(held, similar), "sketches")
 
     # Each list has leaders of its own, so that a large group's sets have many to choose from.
     drawn = F.struct(F.xxhash64("key", "set_id").alias("draw"), "set_id", "ahead")
