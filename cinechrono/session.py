@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -31,6 +33,19 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Writes in here delete their shuffle files at their end.  Whoever needs the result
+    reads the written table, so many steps don't add up on the executors' disks."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 class RunStore:
     """Tables written by one run, under ``<checkpoint dir>/cinechrono/<run id>``."""
 
@@ -58,7 +73,8 @@ class RunStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         path = self.path(name)
-        writer.parquet(path)
+        with _shuffles_removed(self.spark):
+            writer.parquet(path)
         self._written.add(path)
         schema = df.schema
         if partition_by:
