@@ -4,6 +4,7 @@ are made up for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -186,15 +187,72 @@ def test_mixture_reaches_targets(spark, empty):
 
 
 @pytest.mark.parametrize("run_rows", [2_000, 7])
-def test_fingerprints_and_next_document(docs, texts, run_rows, monkeypatch):
+@pytest.mark.parametrize("id_type", ["long", "string"])
+def test_next_document(docs, texts, run_rows, id_type, monkeypatch):
     monkeypatch.setattr(syncmers, "RUN_ROWS", run_rows)
-    known = docs.select("doc_id", "text", syncmers.fingerprint(docs.text).alias("prints")).collect()
+    nameless = docs.where("doc_id % 3 = 0").select(F.lit(None).cast(id_type).alias("doc_id"), "text")
+    table = docs.select(F.col("doc_id").cast(id_type), "text").union(nameless)
+    found = syncmers.with_next(table, "doc_id", F.col("text")).collect()
+    order = sorted(texts, key=str if id_type == "string" else int)
+    after = dict(zip(order, [*order[1:], order[0]]))
+    assert {int(r.doc_id): r.next for r in found if r.doc_id is not None} == {i: texts[after[i]] for i in texts}
+    assert [r.next for r in found if r.doc_id is None] == [None] * nameless.count()
+
+
+def _anchor_set(text: str | None, word_hash: dict) -> set:
+    """Closed syncmers of a text, written plainly."""
+    found = WORD.findall(text or "")
+    runs = [tuple(found[i : i + syncmers.SPAN]) for i in range(len(found) - syncmers.SPAN + 1)]
+    chosen = {r for r in runs if min(word_hash[w] for w in r) in (word_hash[r[0]], word_hash[r[-1]])}
+    return chosen or ({tuple(found)} if found else set())
+
+
+def test_fingerprints_of_edited_texts(spark, docs, texts, tmp_path):
+    long_text = " ".join(f"w{i}" for i in range(20_000))
+    known = {**texts, 900: long_text, 901: " ".join(f"v{i}" for i in range(9_000)) + " " + " ".join(f"w{i}" for i in range(5_000, 5_200))}
+    table = spark.createDataFrame(list(known.items()), "doc_id long, text string")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in syncmers.edited_fingerprints(spark, str(tmp_path)).collect()}
+    order = sorted(known)
+    edited = {}
+    for i, after in zip(order, [*order[1:], order[0]]):
+        text, following = known[i] or "", known[after] or ""
+        half = len(text) // 2
+        edited[i] = text[: len(text) - half] + following[:half]
+    vocabulary = sorted({w for t in [*known.values(), *edited.values()] for w in WORD.findall(t or "")})
+    hashed = spark.createDataFrame([(w,) for w in vocabulary], "w string").select("w", F.xxhash64("w").alias("h"))
+    word_hash = {r.w: r.h for r in hashed.collect()}
+
+    def alike(a: str | None, b: str | None) -> float:
+        one, two = _anchor_set(a, word_hash), _anchor_set(b, word_hash)
+        return len(one & two) / len(one | two) if one | two else 1.0
+
+    assert set(got) == set(known)
+    for i, after in zip(order, [*order[1:], order[0]]):
+        row = got[i]
+        assert row.n_chars == len(known[i] or "")
+        assert row.edited_sha256 == hashlib.sha256(edited[i].encode()).hexdigest()
+        assert row.near_edited == pytest.approx(alike(known[i], edited[i]))
+        assert row.near_next == pytest.approx(alike(known[i], known[after]))
+    # One word in a hundred of a very long text stands in the next document too.
+    assert got[900].near_next > 0 and 190 <= got[900].shared_next <= 200
     by_text: dict = {}
-    for row in known:
-        assert by_text.setdefault(row.text, row.prints) == row.prints
-        assert bool(row.prints) == bool(WORD.search(row.text or ""))
-    ahead = syncmers.with_next(docs.select("doc_id", "text"), "doc_id", docs.text).collect()
-    assert {r.doc_id: r.next for r in ahead} == {i: texts[(i + 1) % len(texts)] for i in texts}
+    assert all(by_text.setdefault(known[i] or "", r.fingerprint) == r.fingerprint for i, r in got.items())
+
+
+def test_shared_passages_have_places(spark):
+    passage = " ".join(f"p{i}" for i in range(60))
+    one, two = "a b c d e f g " + passage, passage + " x y z " + passage.replace("p30", "other")
+    row = spark.createDataFrame([(one, two), (one, "q r s t u"), ("", None), ("one", "one")], "a string, b string")
+    found = row.select(syncmers.shared_passages(syncmers.anchors(row.a), syncmers.anchors(row.b)).alias("x")).collect()
+    (shared,) = found[0].x
+    assert shared.other_place == shared.place - 7 and shared.length >= 50
+    assert [[tuple(p) for p in r.x] for r in found[1:]] == [[], [], [(0, 0, 1)]]
+
+
+def test_fingerprints_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert syncmers.edited_fingerprints(spark, str(tmp_path)).count() == 0
 
 
 def test_fuzzy_lines(spark):
@@ -206,10 +264,26 @@ def test_fuzzy_lines(spark):
 
 
 def test_license_notices(spark):
-    rows = [(i, "some words before " * i + notice.upper() + ". and after it") for i, notice in enumerate(licenses.TEMPLATES.values())]
-    table = spark.createDataFrame([*rows, (50, None), (51, ""), (52, "a license to print money")], "doc_id long, text string")
+    """Every template, whole and with each fortieth word changed, within running text;
+    a text that only speaks of licenses has none."""
+    draw = random.Random(5)
+
+    def running(n: int) -> str:
+        return " ".join(draw.choice(("the", "of", "software", "terms", "any", f"w{draw.randrange(999)}")) for _ in range(n))
+
+    rows, wanted = [], set()
+    for i, (name, notice) in enumerate(licenses.TEMPLATES.items()):
+        changed = [w if k % 40 != 20 else "changed" for k, w in enumerate(notice.split())]
+        for at, text in ((i, notice.upper()), (100 + i, " ".join(changed))):
+            rows.append((at, f"{running(37 * i)} {text}. {running(300)}"))
+            wanted.add((at, name))
+    rows += [(900, None), (901, ""), (902, "a license to print money, without warranty of any kind"), (None, running(50))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r.doc_id, r.license) for r in licenses.license_notices(table).collect()}
-    assert got == set(enumerate(licenses.TEMPLATES))
+    # The Apache header begins with the short notice.
+    assert got - {(i, "Apache-2.0") for i, _ in wanted} == {x for x in wanted if x[1] != "Apache-2.0"}
+    assert {x for x in wanted if x[1] == "Apache-2.0"} <= got
+    assert licenses.license_notices(table.limit(0)).count() == 0
 
 
 def test_license_notices_amid_other_words(spark):
