@@ -80,6 +80,13 @@ def yearly_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return C.yearly_ratings(_ratings(spark, folder))
 
 
+def rating_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether newer users rate more strictly, or users grow stricter."""
+    from cinechrono.sources.ingest import validate_ratings
+
+    return C.rating_cohorts(validate_ratings(_ratings(spark, folder), read_table(spark, folder, "movies")).clean)
+
+
 def distinct_years(spark: SparkSession, folder: str) -> DataFrame:
     return C.distinct_years(_ratings(spark, folder))
 

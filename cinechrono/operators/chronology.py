@@ -178,6 +178,36 @@ def yearly_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def rating_cohorts(valid_ratings: DataFrame) -> DataFrame:
+    """Activity and strictness of users by the year they joined and the year of rating.
+
+    ``mean_vs_movie`` is how far ratings lie above their movies' means, so it tells
+    strict users from users of worse movies.  Ratings are summed up per user and year
+    first; all later steps see a few rows per user."""
+    rows = valid_ratings.select("userId", "movieId", F.year("timestamp").alias("year"), "rating")
+    means = valid_ratings.groupBy("movieId").agg(F.avg("rating").alias("movie_mean"))
+    yearly = rows.join(means, "movieId").groupBy("userId", "year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("rating").alias("total"),
+        F.sum(F.col("rating") - F.col("movie_mean")).alias("above"),
+    )
+    joined = yearly.withColumn("cohort_year", F.min("year").over(Window.partitionBy("userId")))
+    cohorts = joined.groupBy("cohort_year", "year").agg(
+        F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_ratings"), F.sum("total").alias("total"), F.sum("above").alias("above")
+    )
+    # Everyone is active in the year of joining.
+    everyone = F.max(F.when(F.col("year") == F.col("cohort_year"), F.col("n_users"))).over(Window.partitionBy("cohort_year"))
+    return cohorts.select(
+        "cohort_year",
+        "year",
+        "n_users",
+        (F.col("n_users") / everyone).alias("share_active"),
+        "n_ratings",
+        (F.col("total") / F.col("n_ratings")).alias("mean_rating"),
+        (F.round(F.col("above") / F.col("n_ratings"), 6) + 0.0).alias("mean_vs_movie"),
+    )
+
+
 def distinct_years(ratings: DataFrame) -> DataFrame:
     return ratings.select(F.year("timestamp").alias("year")).distinct().orderBy("year")
 
@@ -454,3 +484,23 @@ HIGH_RATING_LABEL_SQL = """
 SELECT userId, movieId, timestamp, rating, CASE WHEN rating >= 4 THEN 1 ELSE 0 END AS high_rating
 FROM (SELECT DISTINCT userId, movieId, rating, timestamp FROM ratings WHERE rating IS NOT NULL)
 """
+
+RATING_COHORTS_SQL = """
+WITH clean AS (
+  SELECT DISTINCT userId, movieId, rating, timestamp, year(timestamp) AS year
+  FROM ratings
+  WHERE rating BETWEEN 0.5 AND 5 AND rating * 2 = floor(rating * 2)
+    AND timestamp >= TIMESTAMP '1995-01-01' AND movieId IN (SELECT movieId FROM movies)
+), joined AS (
+  SELECT userId, min(year) AS cohort_year FROM clean GROUP BY userId
+), sizes AS (
+  SELECT cohort_year, count(*) AS everyone FROM joined GROUP BY cohort_year
+), means AS (
+  SELECT movieId, avg(rating) AS movie_mean FROM clean GROUP BY movieId
+)
+SELECT cohort_year, year::INTEGER AS year, count(DISTINCT userId) AS n_users,
+  count(DISTINCT userId) / any_value(everyone) AS share_active, count(*) AS n_ratings,
+  avg(rating) AS mean_rating, round(avg(rating - movie_mean), 6) AS mean_vs_movie
+FROM clean JOIN joined USING (userId) JOIN sizes USING (cohort_year) JOIN means USING (movieId)
+GROUP BY cohort_year, year
+"""

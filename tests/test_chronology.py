@@ -17,6 +17,7 @@ CASES = {
     "user_activity": C.USER_ACTIVITY_SQL,
     "user_activity_span": C.USER_ACTIVITY_SPAN_SQL,
     "yearly_ratings": C.YEARLY_RATINGS_SQL,
+    "rating_cohorts": C.RATING_COHORTS_SQL,
     "distinct_years": C.DISTINCT_YEARS_SQL,
     "yearly_peak": C.YEARLY_PEAK_SQL,
     "yearly_running": C.YEARLY_RUNNING_SQL,
