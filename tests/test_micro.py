@@ -153,6 +153,21 @@ def test_catalogue_scan_matches_plain_window_for_any_block(spark, block):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
+@pytest.mark.parametrize("block", [1, 3, 1000])
+def test_running_arrays_add_only_the_entries_a_row_has(spark, block):
+    rows = [(1, 1, [0], 4.0), (1, 2, [0, 2], 4.45), (1, 3, [], 1.0), (1, 4, [2], 0.5), (2, 1, [1], 3.0)]
+    df = spark.createDataFrame(rows, "k bigint, pos int, has array<int>, v double")
+    cells = F.transform("has", lambda i: F.struct(i.alias("i"), F.lit(1).alias("n"), F.col("v").alias("s")))
+    got = scan.running_arrays(df, "k", "pos", block, 3, cells, {"mean": ("s", "n")})
+    assert sorted((r["k"], r["pos"], r["n"], r["mean"]) for r in got.collect()) == [
+        (1, 1, [1, 0, 0], [4.0, None, None]),
+        (1, 2, [2, 0, 1], [4.23, None, 4.45]),  # 4.225, rounded half-up
+        (1, 3, [2, 0, 1], [4.23, None, 4.45]),
+        (1, 4, [2, 0, 2], [4.23, None, 2.48]),  # 2.475
+        (2, 1, [0, 1, 0], [None, 3.0, None]),
+    ]
+
+
 def test_sessions_split_on_gaps_over_the_threshold(spark):
     base = T(2001, 3, 4, 23, 50)
     rows = [
