@@ -168,6 +168,21 @@ def test_running_arrays_add_only_the_entries_a_row_has(spark, block):
     ]
 
 
+def test_model_inputs_of_many_features_in_any_map_order(spark):
+    words = tuple(f"word{i}" for i in range(400))
+    space = model.FeatureSpace(words, ("Drama",), ("Drama", "War"))
+    kinds = "prev_avg_rating double, prev_user_tags map<string,double>, prev_user_genres map<string,double>, "
+    kinds += "word_relevance map<string,double>, genre_flags map<string,int>"
+    numbers = {w: float(i) for i, w in enumerate(words)}
+    turned = dict(reversed(numbers.items()))
+    rows = [(2.5, numbers, {"Drama": None}, turned, {"War": 1}), (None, turned, None, numbers, None)]
+    first, second = space.with_arrays(spark.createDataFrame(rows, kinds)).select("vals", "miss").collect()
+    values = [float(i) for i in range(400)]
+    assert first["vals"] == [2.5, *values, -1.0, *values, -1.0, 1.0]
+    assert second["vals"] == [-1.0, *values, -1.0, *values, -1.0, -1.0]
+    assert [i for i, m in enumerate(second["miss"]) if m] == [0, 401, 802, 803]
+
+
 def test_sessions_split_on_gaps_over_the_threshold(spark):
     base = T(2001, 3, 4, 23, 50)
     rows = [
