@@ -11,12 +11,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
 from cinechrono.llm import bytepairs, classmodels, fuzzylines, licenses, mixture, outliers, repeated_bytes
 from cinechrono.llm import repeated_windows, similar_sets, suffixarray, syncmers
+from cinechrono.llm.textarrays import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, start string, ranges string"
@@ -307,6 +309,27 @@ def test_fuzzy_lines_without_blanks(spark):
     assert removed == [5]
 
 
+def test_pairs_of_lines_compared_at_once():
+    """Whole batches of pairs against plain sets; characters of one to four bytes."""
+    draw = random.Random(10)
+    pairs = [("a", "a"), ("a", "b"), ("é", "é" * 30)]
+    for length in (5, 9, 40, 300):
+        for edits in (0, 1, 2, length // 12, length // 5):
+            line = draw.choices("abc é今😀", k=length)
+            other = [draw.choice("xyz") if i in range(0, edits * 3, 3) else c for i, c in enumerate(line)]
+            pairs.append(("".join(line), "".join(other)))
+    around = " " * 8
+    wanted, texts = [], []
+    for pair in pairs:
+        padded = [around + line + around for line in pair]
+        a, b = ({line[i : i + 9] for i in range(len(line) - 8)} for line in padded)
+        wanted.append(len(a & b) >= 0.8 * len(a | b))
+        texts.append("\n".join(padded))
+    assert 5 < sum(wanted) < len(wanted) - 5
+    (part,) = text_slices(pa.array(texts))
+    assert fuzzylines._alike(part).tolist() == wanted
+
+
 def test_fuzzy_lines_of_several_groups_in_one_band(spark, monkeypatch):
     monkeypatch.setattr(fuzzylines, "bands", lambda found: F.array(F.lit(1)))
     monkeypatch.setattr(fuzzylines, "BAND_SHARE", 5)
