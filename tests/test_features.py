@@ -93,6 +93,18 @@ def test_training_maps_are_the_previous_viewers_profile(spark, sf001):
     assert matched.filter(~F.col("v").eqNullSafe(F.col("avg_rating"))).count() == 0
 
 
+def test_training_table_is_stored_without_feature_names(spark, sf001):
+    """Jobs that only need keys or numbers don't pay for names; readers get them all the same."""
+    b = FeatureBuild.from_folder(spark, sf001, FeatureConfig(min_word_freq=THRESHOLD))
+    columns = ["movieId", "ordinal", "prev_user_tags", "prev_user_genres", "word_relevance", "genre_flags", "high_rating"]
+    read = rows_of_spark(b.training, columns)
+    stored = dict(spark.read.parquet(b.store.path("training")).dtypes)
+    assert not [c for c, kind in stored.items() if "string" in kind]
+    named = P.movie_profile(b.movie_cumulative, b.movie_maps).select("movieId", "ordinal", F.col("word_relevance").alias("w"), F.col("genre_flags").alias("g"))
+    joined = b.training.join(named, ["movieId", "ordinal"]).select(*columns[:4], F.col("w").alias("word_relevance"), F.col("g").alias("genre_flags"), "high_rating")
+    assert rows_of_spark(joined, columns) == read != []
+
+
 def test_profiles_by_threshold_equal_single_ones(spark, sf001):
     both = jobs.movie_profile_by_threshold(spark, sf001, thresholds=(THRESHOLD, 100, THRESHOLD))
     columns = ["movieId", "userId", "ordinal", "watch_time", "rating", "avg_rating_cum", "word_relevance", "genre_flags"]
