@@ -153,6 +153,30 @@ def test_catalogue_scan_matches_plain_window_for_any_block(spark, block):
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
 
 
+def test_catalogue_scan_computes_its_input_once_and_takes_known_places(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, 1, ["x"]), (1, 2, ["z", "x"]), (1, 3, []), (2, 1, ["z"])]
+    df = spark.createDataFrame(rows, "k bigint, pos int, items array<string>")
+    df = df.mapInArrow(counted, df.schema)
+    catalogue = F.array(*[F.struct(F.lit(f).alias("name")) for f in ("x", "y", "z")])
+
+    def values(e):
+        return {"n": F.array_contains("items", e["name"]).cast("bigint")}
+
+    places = F.transform("items", lambda v: (F.array_position(F.array(*map(F.lit, "xyz")), v) - 1).cast("int"))
+    got = scan.catalogue_scan(df, "k", "pos", 2, catalogue, values, places)
+    found = {(r["k"], r["pos"], r["name"]): r["n"] for r in got.collect()}
+    want = {(1, 1): (1, 0, 0), (1, 2): (2, 0, 1), (1, 3): (2, 0, 1), (2, 1): (0, 0, 1)}
+    assert found == {(*at, name): n for at, sums in want.items() for name, n in zip("xyz", sums)}
+    assert computed.value == len(rows)
+
+
 @pytest.mark.parametrize("block", [1, 3, 1000])
 def test_running_arrays_add_only_the_entries_a_row_has(spark, block):
     rows = [(1, 1, [0], 4.0), (1, 2, [0, 2], 4.45), (1, 3, [], 1.0), (1, 4, [2], 0.5), (2, 1, [1], 3.0)]
