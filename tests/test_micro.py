@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinechrono.operators import chronology as C
 from cinechrono.operators import enrichment as E
 from cinechrono.operators import relevance as R
-from cinechrono.operators import scan
+from cinechrono.operators import profiles, scan
 from cinechrono.operators.words import TextRules, clean_text, split_genres, tokenize
 from cinechrono.plans import model
 from cinechrono.streaming.runner import UpsertLog
@@ -192,6 +192,15 @@ def test_running_arrays_add_only_the_entries_a_row_has(spark, block):
     ]
 
 
+def test_feature_maps_take_their_places_from_a_constant(spark):
+    df = spark.createDataFrame([([1.0, None, 3.0],), (None,)], "v array<double>")
+    words, genres = profiles.feature_maps("v", ["x", "y"], ["Drama"])
+    named = df.select(words.alias("words"), genres.alias("genres"))
+    assert [tuple(r) for r in named.collect()] == [({"x": 1.0, "y": None}, {"Drama": 3.0}), (None, None)]
+    plan = named._jdf.queryExecution().optimizedPlan().toString()
+    assert "map_from_arrays" not in plan  # it would make and check the map again for every row
+
+
 def test_model_inputs_of_many_features_in_any_map_order(spark):
     words = tuple(f"word{i}" for i in range(400))
     space = model.FeatureSpace(words, ("Drama",), ("Drama", "War"))
