@@ -287,6 +287,35 @@ def test_permutation_importance_finds_the_deciding_feature(spark):
     assert abs(got["noise"]["importance"]) < 0.05
 
 
+def test_permutation_importance_moves_single_values(spark):
+    """Accuracies equal those of the model on rows shuffled by hand, and no shuffle carries whole rows."""
+    schema = "movieId bigint, userId bigint, vals array<double>, miss array<double>, high_rating int, is_valid boolean"
+    names = ["a", "b", "constant"]
+
+    def row(i):
+        a, b = (i * 37 % 100) / 100.0, (i * 53 % 97) / 97.0
+        return (i, 1, [a if i % 7 else -1.0, b, 1.0], [0.0 if i % 7 else 1.0, 0.0, 0.0], int(a + b / 2 > 0.7), i % 5 == 0)
+
+    train, test = (model.assemble(spark.createDataFrame([row(i) for i in part], schema)) for part in (range(400), range(400, 600)))
+    fitted = model.fit(train, model.TreeSettings(max_depth=3, max_iter=8, subsampling_rate=1.0))
+    result = model.permutation_importance(fitted, test, names, seed=3)
+    got = {r["feature"]: r for r in result.collect()}
+    for j, name in enumerate(names):
+        order = F.xxhash64(F.lit(3), F.lit(j), "movieId", "userId")
+        rows = test.orderBy(order).select("movieId", "userId", "vals", "miss", "high_rating", "is_valid").collect()
+        moved = []
+        for at, after in zip(rows, rows[1:] + rows[:1]):
+            vals, miss = list(at["vals"]), list(at["miss"])
+            vals[j], miss[j] = after["vals"][j], after["miss"][j]
+            moved.append((at["movieId"], at["userId"], vals, miss, at["high_rating"], at["is_valid"]))
+        want = model.accuracy(model.score(fitted, model.assemble(spark.createDataFrame(moved, schema)))).first()["accuracy"]
+        assert got[name]["shuffled_accuracy"] == pytest.approx(want)
+    assert got["constant"]["importance"] == 0
+    plan = result._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    sorted_rows = [below for line, below in zip(plan, plan[1:]) if "Window [" in line]
+    assert sorted_rows and not any(wide in line for line in sorted_rows for wide in ("vals", "miss", "own"))
+
+
 @pytest.mark.parametrize("partitions", ["1", "3", "37"])
 def test_scans_do_not_depend_on_the_partition_count(spark, partitions):
     from pyspark.sql import Window
