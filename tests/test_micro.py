@@ -370,6 +370,15 @@ def test_cross_validation_with_empty_folds(spark):
     assert one_fold.n_rows == 4 and one_fold.mean_accuracy is None
 
 
+def test_repeated_fits_compute_only_what_learners_read(spark):
+    rows = spark.range(40).selectExpr(
+        "'train' AS split", "int(id % 2) AS fold", "id % 5 = 0 AS is_valid", "double(id % 3 = 0) AS label", "array(double(id % 3)) AS vals"
+    )
+    rows = rows.withColumns({"features": array_to_vector("vals"), "title": F.raise_error(F.lit("no learner reads titles")).cast("string")})
+    found = model.cross_validate(spark, rows, model.TreeSettings(max_iter=2)).first()
+    assert (found.n_rows, found.mean_accuracy, found.std_accuracy) == (40, 1.0, 0.0)
+
+
 def test_shape_lists_every_column_of_an_empty_table(spark):
     from cinechrono.operators.shape import table_shape
 
