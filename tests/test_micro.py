@@ -379,6 +379,23 @@ def test_repeated_fits_compute_only_what_learners_read(spark):
     assert (found.n_rows, found.mean_accuracy, found.std_accuracy) == (40, 1.0, 0.0)
 
 
+def test_running_mean_metrics_compute_the_history_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def mean_before(i):
+        computed.add(1)
+        return float(i % 6)
+
+    history = spark.range(60).select(
+        F.lit(2).alias("ordinal"), (F.col("id") % 2).cast("int").alias("high_rating"), F.udf(mean_before, "double")("id").alias("prev_avg_rating")
+    )
+    got = {r.kind: r for r in model.running_mean_metrics(history).collect()}
+    # means of 4 and 5 predict a high rating; 1, 3 and 5 have one
+    assert got["label"].accuracy == got["score"].accuracy == pytest.approx(3 / 6)
+    assert got["score"].auc == pytest.approx(6 / 9)
+    assert computed.value == 60
+
+
 def test_shape_lists_every_column_of_an_empty_table(spark):
     from cinechrono.operators.shape import table_shape
 
